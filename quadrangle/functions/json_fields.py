@@ -31,7 +31,7 @@ class Field:
 
     def __init__(self, parsed: Column, name: str):
         self.name = name
-        self.value = F.variant_get(parsed, f"$.{name}")  # NULL when absent
+        self.value = F.variant_get(parsed, f"$.{name}", "variant")  # NULL when absent
         self.kind = F.schema_of_variant(self.value)      # VOID for JSON null
 
     @property

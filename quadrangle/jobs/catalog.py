@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import inspect
 
-from quadrangle.jobs import reports
+from quadrangle.jobs import notifications, quality, reports, sources, writes
 
-_MODULES = (reports,)
+_MODULES = (reports, notifications, quality, writes, sources)
 
 
 def _collect() -> dict:
@@ -14,7 +14,8 @@ def _collect() -> dict:
     for module in _MODULES:
         for name, fn in vars(module).items():
             if (inspect.isfunction(fn) and fn.__module__ == module.__name__
-                    and not name.startswith(("_", "write_", "run_"))):
+                    and not name.startswith(("_", "write_", "run_"))
+                    and not name.endswith("_result")):
                 jobs[name] = fn
     return jobs
 

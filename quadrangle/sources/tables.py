@@ -8,6 +8,7 @@ silently changing types.  Column pruning and filters reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadrangle import schema
 
@@ -48,3 +49,24 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+COMMIT_MARKER = "_COMMITTED"
+
+
+def commit_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> None:
+    """Write a batch's new tables together under ``out_dir``.
+
+    Each table is written in overwrite mode, and the commit marker goes last:
+    a reader that finds the marker sees every table of the batch, one that
+    does not ignores the folder.  Rerunning rewrites the same content.
+    """
+    for name, df in tables.items():
+        partition_by = None
+        if name == "attendance":
+            df = df.withColumn("year", F.year("attd_date")).withColumn("month",
+                                                                      F.month("attd_date"))
+            partition_by = ["year", "month"]
+        write_table(df, f"{out_dir}/{name}", partition_by)
+    (spark.createDataFrame([(",".join(sorted(tables)),)], "tables string")
+     .coalesce(1).write.mode("overwrite").text(f"{out_dir}/{COMMIT_MARKER}"))
