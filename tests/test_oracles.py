@@ -1,4 +1,4 @@
-"""Every query that has DuckDB SQL equals it on the sf0.01 tables."""
+"""Every query that has DuckDB SQL equals it, on regular and on dirty tables."""
 
 import pytest
 
@@ -7,7 +7,9 @@ from quadrangle.operators import sql
 from tests.compare import assert_same
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sql.available())
-def test_query_matches_sql(spark, sf001, name):
-    df = catalog.JOBS[name](spark, sf001)
-    assert_same(df, sql.load(name), sf001)
+def test_query_matches_sql(spark, data_dir, folder, name):
+    base = f"{data_dir}/{folder}"
+    df = catalog.JOBS[name](spark, base)
+    assert_same(df, sql.load(name), base)
