@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import inspect
 
-from quadrangle.jobs import notifications, quality, reports, sources, writes
+from quadrangle.jobs import notifications, quality, reports, sources, streams, writes
 
-_MODULES = (reports, notifications, quality, writes, sources)
+_MODULES = (reports, notifications, quality, writes, sources, streams)
 
 
 def _collect() -> dict:

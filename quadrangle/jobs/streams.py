@@ -1,0 +1,27 @@
+"""Streaming jobs: each runs its stream over everything available and returns the result."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quadrangle.streaming import badges, notices, rooms
+
+
+def room_subscriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rooms.room_subscriptions(spark, base_dir)
+
+
+def stream_store_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
+    return notices.stream_store_notifications(spark, base_dir)
+
+
+def stream_leave_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return notices.stream_leave_decisions(spark, base_dir)
+
+
+def stream_route_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
+    return notices.stream_route_notifications(spark, base_dir)
+
+
+def stream_unread_badges(spark: SparkSession, base_dir: str) -> DataFrame:
+    return badges.stream_unread_badges(spark, base_dir)
