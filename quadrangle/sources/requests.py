@@ -38,17 +38,25 @@ ROUTE_REMOVE_TEACHING = "DELETE /admin/teaches/:id"
 def distinct_requests(request_log: DataFrame, *routes: str) -> DataFrame:
     """One row per seq of the given routes; copies of a row collapse to one.
 
-    ``dropDuplicates`` on seq aggregates map-side first, so repeated rows
-    cost one partial aggregate, not a full sort.
+    Rows that share a seq are identical copies, so a plain ``distinct`` on
+    the whole row suffices: a hash aggregate combined map-side, where
+    keeping one body per seq would need a sort-based aggregate.
     """
     rows = request_log.where(F.col("route").isin(*routes)) if routes else request_log
-    return rows.dropDuplicates(["seq"])
+    return rows.select("seq", "received_at", "route", "path_id", "body").distinct()
 
 
 def with_body(requests: DataFrame) -> DataFrame:
-    """Adds ``v`` (the parsed body) and ``body_is_object``."""
-    v = parse_body("body")
-    return (requests.withColumn("v", v)
+    """Adds ``v`` (the parsed body) and ``body_is_object``.
+
+    The body is parsed exactly once per request.  The parse is produced by a
+    one-row generator: a filter on a field of ``v`` then stays above it,
+    instead of being pushed below with the parse copied into every
+    condition (the optimizer may push a filter through a plain projection
+    by inlining the projected expression each time it is referenced).
+    """
+    parsed = F.inline(F.array(F.struct(parse_body("body").alias("v"))))
+    return (requests.select("*", parsed)
                     .withColumn("body_is_object", is_object("body", F.col("v"))))
 
 

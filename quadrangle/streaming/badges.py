@@ -99,7 +99,7 @@ def apply_badge_events(key: tuple, chunks: Iterator[pd.DataFrame],
 
 
 def stream_unread_badges(spark: SparkSession, base_dir: str, sink_dir: str | None = None,
-                         checkpoint_dir: str | None = None, files: int = 8) -> DataFrame:
+                         checkpoint_dir: str | None = None, files: int = 2) -> DataFrame:
     """Badge per open page after every event; returns the latest badge per connection."""
     run = scratch_path(spark, "stream_unread_badges")
     sink_dir = sink_dir or f"{run}/sink"
