@@ -227,3 +227,17 @@ def assign_keys_and_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_write(spark: SparkSession, result: WriteResult, out_dir: str) -> None:
     """Store a batch's outcomes and new tables under ``out_dir``."""
     commit_tables(spark, {**result.tables, "outcomes": result.outcomes}, out_dir)
+
+
+def apply_admin_requests_result(spark: SparkSession, base_dir: str,
+                                windows: int = 1) -> WriteResult:
+    from quadrangle import schema
+    from quadrangle.plans import replay
+    t = _t(spark, base_dir)
+    return replay.apply_admin_requests(t.request_log, {n: t[n] for n in schema.RECORD_TABLES},
+                                       windows)
+
+
+def apply_admin_requests(spark: SparkSession, base_dir: str, windows: int = 1) -> DataFrame:
+    """One outcome per request of the whole log, replayed against every table."""
+    return apply_admin_requests_result(spark, base_dir, windows).outcomes

@@ -1,0 +1,114 @@
+"""Replay the whole request log against every table.
+
+The log is cut into consecutive seq windows.  Inside a window each route's
+batch operator runs in dependency order (departments before the people and
+courses that refer to them, people and courses before enrollments and
+teaching, deletions last), each one seeing the tables left by the previous
+one; windows follow each other in arrival order.  One window is one batch
+per route; more windows bring the replay closer to strict arrival order at
+the price of more passes.  Every step's new tables and outcomes are checkpointed to the shared
+checkpoint folder, so each plan stays one step deep and a lost executor
+costs one step at most.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quadrangle import schema
+from quadrangle.operators import accounts as AC
+from quadrangle.operators import leave as LV
+from quadrangle.operators import notices as NT
+from quadrangle.operators import notifications as N
+from quadrangle.operators import registry as RG
+from quadrangle.operators import sheets as SH
+from quadrangle.operators.claims import WriteResult
+from quadrangle.sources import requests as RQ
+
+OUTCOME_COLUMNS = ["seq", "route", "outcome"]
+
+
+def _outcomes(result_outcomes: DataFrame, log: DataFrame) -> DataFrame:
+    routes = log.select("seq", "route").distinct()
+    return result_outcomes.select("seq", "outcome").join(routes, "seq").select(*OUTCOME_COLUMNS)
+
+
+def _login_outcomes(log: DataFrame, users: DataFrame) -> DataFrame:
+    found = AC.lookup_accounts(log, users)
+    return found.select("seq", F.lit(RQ.ROUTE_LOGIN).alias("route"),
+                        F.when(F.col("found"), F.lit("ok")).otherwise(F.lit("not_found"))
+                        .alias("outcome"))
+
+
+def _mark_read_outcomes(log: DataFrame) -> DataFrame:
+    reqs = RQ.with_body(RQ.distinct_requests(log, RQ.ROUTE_MARK_READ)).select("seq",
+                                                                             "body_is_object")
+    viewers = NT.normalize_viewers(log).select("seq", "role")
+    return (reqs.join(viewers, "seq", "left")
+            .select("seq", F.lit(RQ.ROUTE_MARK_READ).alias("route"),
+                    F.when(~F.col("body_is_object"), F.lit("invalid_value"))
+                    .when(F.col("role").isNull(), F.lit("no_op")).otherwise(F.lit("ok"))
+                    .alias("outcome")))
+
+
+def apply_window(log: DataFrame, t: dict[str, DataFrame]) -> tuple[dict, DataFrame]:
+    """All routes of one window, in dependency order; returns (tables, outcomes)."""
+    t = dict(t)
+    parts: list[DataFrame] = []
+
+    def step(result: WriteResult) -> None:
+        parts.append(_outcomes(result.outcomes, log).checkpoint(eager=True))
+        t.update({name: df.checkpoint(eager=True) for name, df in result.tables.items()})
+
+    step(RG.add_departments(log, t["department"]))
+    step(RG.assign_hods(log, t["department"], t["faculty"]))
+    step(AC.register_users(log, t["users"]))
+    step(AC.onboard_faculty(log, t["faculty"], t["users"], t["department"]))
+    step(AC.onboard_students(log, t["students"], t["users"], t["department"]))
+    step(RG.add_courses(log, t["courses"], t["department"]))
+    step(RG.assign_teaching(log, t["teaches"], t["faculty"], t["courses"]))
+    step(RG.enroll_students(log, t["enrollments"], t["students"], t["courses"]))
+    step(SH.record_attendance(log, t["attendance"], t["courses"], t["students"]))
+    step(LV.apply_leave(log, t["faculty"], t["faculty_leave"]))
+    step(LV.decide_leave(log, t["faculty_leave"], t["faculty"], t["notifications"]))
+    step(NT.send_notifications(log, t["notifications"]))
+    parts.append(_login_outcomes(log, t["users"]).checkpoint(eager=True))
+    parts.append(_mark_read_outcomes(log).checkpoint(eager=True))
+    t["notifications"] = N.mark_read(t["notifications"],
+                                     NT.normalize_viewers(log)).checkpoint(eager=True)
+    step(RG.remove_teaching(log, t["teaches"]))
+    step(RG.remove_enrollments(log, t["enrollments"]))
+    step(RG.remove_courses(log, t["courses"], t["enrollments"], t["teaches"], t["attendance"]))
+    step(AC.remove_students(log, t["students"], t["enrollments"], t["attendance"], t["users"]))
+    step(AC.remove_faculty(log, t["faculty"], t["teaches"], t["faculty_leave"], t["department"],
+                           t["users"]))
+    step(RG.remove_departments(log, t["department"], t["faculty"], t["students"], t["courses"]))
+    outcomes = parts[0]
+    for p in parts[1:]:
+        outcomes = outcomes.unionByName(p)
+    return t, outcomes
+
+
+def apply_admin_requests(request_log: DataFrame, tables: dict[str, DataFrame],
+                         windows: int = 1) -> WriteResult:
+    """Replay the log in ``windows`` consecutive seq ranges; new tables and one outcome each."""
+    t = {name: tables[name] for name in schema.RECORD_TABLES}
+    if windows <= 1:
+        new_tables, outcomes = apply_window(request_log, t)
+        return WriteResult(outcomes, new_tables)
+    lo, hi = request_log.agg(F.min("seq"), F.max("seq")).first()
+    if lo is None:
+        new_tables, outcomes = apply_window(request_log, t)
+        return WriteResult(outcomes, new_tables)
+    width = (hi - lo) // windows + 1
+    done: list[DataFrame] = []
+    for i in range(windows):
+        start = lo + i * width
+        log = request_log.where((F.col("seq") >= start) & (F.col("seq") < start + width))
+        t, outcomes = apply_window(log, t)
+        done.append(outcomes)
+    outcomes = done[0]
+    for part in done[1:]:
+        outcomes = outcomes.unionByName(part)
+    return WriteResult(outcomes, t)
