@@ -195,6 +195,11 @@ def current_month_flags(spark: SparkSession, base_dir: str,
     return A.current_month_flags(Tables(spark, base_dir).attendance, as_of)
 
 
+def write_student_dashboards_json(spark: SparkSession, base_dir: str, out_path: str) -> None:
+    """Every student's dashboard record as one JSON line, NULL fields written out."""
+    D.write_dashboards_json(student_dashboards(spark, base_dir), out_path)
+
+
 def write_attendance_summary(spark: SparkSession, base_dir: str, out_path: str,
                              as_of: str = A.DEFAULT_AS_OF) -> None:
     """Compute the summary for every student and store it as a Parquet table."""
