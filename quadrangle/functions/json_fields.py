@@ -65,9 +65,12 @@ class Field:
 
     @property
     def as_text(self) -> Column:
-        """Text as written: strings as they are, numbers in decimal."""
-        return F.when(self.is_text | self.is_number | self.is_bool,
-                      F.try_variant_get(self.value, "$", "string"))
+        """Text as written: strings as they are, numbers in decimal, lists and objects as JSON."""
+        nested = F.coalesce(self.kind.startswith("OBJECT") | self.kind.startswith("ARRAY"),
+                            F.lit(False))
+        return (F.when(self.is_text | self.is_number | self.is_bool,
+                       F.try_variant_get(self.value, "$", "string"))
+                 .when(nested, F.to_json(self.value)))
 
     @property
     def text_only(self) -> Column:
