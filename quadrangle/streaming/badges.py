@@ -70,16 +70,22 @@ def badge_events(socket_events: DataFrame, notifications: DataFrame, request_log
 
 def apply_badge_events(key: tuple, chunks: Iterator[pd.DataFrame],
                        state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one connection's events in order, starting from the stored state."""
-    events = pd.concat(list(chunks), ignore_index=True)
+    """Apply one connection's events in order, starting from the stored state.
+
+    Groups are small (one page's events in one micro-batch), so the work is
+    plain Python over the columns; pandas only carries the batch in and out.
+    """
+    events = []
+    for chunk in chunks:
+        events.extend(zip(chunk["ts"].tolist(), chunk["seq"].tolist(),
+                          chunk["kind"].tolist(), chunk["amount"].tolist()))
     if state.exists:
         count, last_ts, last_seq = state.get
         last = (pd.Timestamp(last_ts), int(last_seq))
     else:
         count, last = 0, None
-    events["_k"] = events["kind"].map(KIND_ORDER)
-    events = events.sort_values(["ts", "seq", "_k"], kind="stable")
-    for ts, seq, kind, amount in events[["ts", "seq", "kind", "amount"]].itertuples(index=False):
+    events.sort(key=lambda e: (pd.Timestamp(e[0]), e[1], KIND_ORDER.get(e[2], 9)))
+    for ts, seq, kind, amount in events:
         pos = (pd.Timestamp(ts), int(seq))
         if last is not None and pos <= last:
             continue
@@ -93,8 +99,8 @@ def apply_badge_events(key: tuple, chunks: Iterator[pd.DataFrame],
     if last is None:
         return
     state.update((int(count), last[0].to_pydatetime(), last[1]))
-    yield pd.DataFrame({"connection_id": [key[0]], "count": [int(count)],
-                        "badge": [None if count <= 0 else (str(count) if count <= 9 else "9+")],
+    badge = None if count <= 0 else (str(count) if count <= 9 else "9+")
+    yield pd.DataFrame({"connection_id": [key[0]], "count": [int(count)], "badge": [badge],
                         "updated_at": [last[0]]})
 
 
