@@ -79,9 +79,23 @@ def attendance_overall(enrollments: DataFrame, courses: DataFrame, teaches: Data
                       "present_days", "total_days")
 
 
+def month_partitions(attendance: DataFrame, as_of: str) -> DataFrame:
+    """Keep only the month folders of ``as_of`` when attendance is stored partitioned."""
+    if {"year", "month"} <= set(attendance.columns):
+        start = C.month_start(as_of)
+        return attendance.where((F.col("year") == F.year(start))
+                                & (F.col("month") == F.month(start)))
+    return attendance
+
+
 def attendance_monthly(attendance: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Marks per student and course within the calendar month of ``as_of``."""
-    month = attendance.where(C.in_month("attd_date", as_of) & F.col("student_id").isNotNull())
+    """Marks per student and course within the calendar month of ``as_of``.
+
+    The date range is pushed to the Parquet scan; on the partitioned layout
+    only that month's folder is listed and read.
+    """
+    month = month_partitions(attendance, as_of).where(
+        C.in_month("attd_date", as_of) & F.col("student_id").isNotNull())
     return (month.groupBy("student_id", "course_id")
             .agg(F.count_if(C.is_present("status")).alias("present_days"),
                  F.count(F.lit(1)).alias("total_days")))

@@ -4,7 +4,8 @@ Rows that break a declared rule (a NULL required column, text longer than
 declared, a leave status outside its set) are quarantined with their table,
 key and rules; every other row is loaded unchanged.  Attendance is written
 partitioned by year and month of its date so month reports prune to one
-partition.  Each output is written in overwrite mode, and Spark commits a
+partition.  The output folder ``<out_dir>/tables`` is itself a table folder
+that every job can read.  Each output is written in overwrite mode, and Spark commits a
 write job as a whole, so rerunning after a stop leaves exactly one copy.
 """
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quadrangle import schema
 from quadrangle.operators import quality as Q
-from quadrangle.sources.tables import Tables, write_table
+from quadrangle.sources.tables import Tables, table_path, write_table
 
 
 def load_report(tables: dict[str, DataFrame]) -> DataFrame:
@@ -49,7 +50,7 @@ def load_tables(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame
     for name, df in tables.items():
         ok = Q.row_is_valid(name, df)
         loaded, parts = partition_columns(name, df.where(ok))
-        write_table(loaded, f"{out_dir}/tables/{name}", parts)
+        write_table(loaded, table_path(f"{out_dir}/tables", name), parts)
         rejected = (Q.broken_rules(name, df)
                     .groupBy("row_key").agg(F.sort_array(F.collect_set(
                         F.concat_ws(":", "column_name", "rule"))).alias("rules"))

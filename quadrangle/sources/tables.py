@@ -18,7 +18,12 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One stored table with its declared schema."""
+    """One stored table with its declared schema.
+
+    A table stored partitioned (attendance by ``year`` and ``month``, as the
+    loader writes it) also carries its partition columns, so filters on them
+    prune whole folders.
+    """
     return spark.read.schema(schema.TABLES[name]).parquet(table_path(base_dir, name))
 
 
@@ -57,7 +62,9 @@ COMMIT_MARKER = "_COMMITTED"
 def commit_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> None:
     """Write a batch's new tables together under ``out_dir``.
 
-    Each table is written in overwrite mode, and the commit marker goes last:
+    Tables land as ``<out_dir>/<name>.parquet``, so ``out_dir`` is a table
+    folder the next job can read.  Each table is written in overwrite mode,
+    and the commit marker goes last:
     a reader that finds the marker sees every table of the batch, one that
     does not ignores the folder.  Rerunning rewrites the same content.
     """
@@ -67,6 +74,6 @@ def commit_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: st
             df = df.withColumn("year", F.year("attd_date")).withColumn("month",
                                                                       F.month("attd_date"))
             partition_by = ["year", "month"]
-        write_table(df, f"{out_dir}/{name}", partition_by)
+        write_table(df, table_path(out_dir, name), partition_by)
     (spark.createDataFrame([(",".join(sorted(tables)),)], "tables string")
      .coalesce(1).write.mode("overwrite").text(f"{out_dir}/{COMMIT_MARKER}"))

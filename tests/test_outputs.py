@@ -15,11 +15,11 @@ def test_load_tables_rerun_leaves_one_copy(spark, data_dir, tmp_out):
     assert first == again
     for name, r in first.items():
         assert r.rows_loaded + r.rows_rejected == r.rows_read
-        stored = spark.read.parquet(f"{tmp_out}/tables/{name}").count()
+        stored = spark.read.parquet(f"{tmp_out}/tables/{name}.parquet").count()
         assert stored == r.rows_loaded, name
         quarantined = spark.read.parquet(f"{tmp_out}/quarantine/{name}").count()
         assert quarantined == r.rows_rejected, name
-    months = spark.read.parquet(f"{tmp_out}/tables/attendance")
+    months = spark.read.parquet(f"{tmp_out}/tables/attendance.parquet")
     assert {"year", "month"} <= set(months.columns)
     one = months.where("year = 2024 and month = 8")
     assert one.where(F.month("attd_date") != 8).count() == 0

@@ -121,13 +121,22 @@ def test_route_notifications_equal_brute_force(spark, sf001, tmp_out):
     assert got == expected
 
 
-@pytest.mark.parametrize("folder", ["sf0.01"])
-def test_badges_run(spark, data_dir, folder, tmp_out):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_badges_equal_replay(spark, data_dir, folder, tmp_out):
     from quadrangle.streaming import badges
-    out = badges.stream_unread_badges(spark, f"{data_dir}/{folder}", f"{tmp_out}/sink",
-                                      f"{tmp_out}/ckpt")
-    rows = out.collect()
-    assert rows
-    for r in rows:
-        assert r["count"] >= 0
-        assert (r.badge is None) == (r["count"] == 0)
+    base = f"{data_dir}/{folder}"
+    t = Tables(spark, base)
+    events = badges.badge_events(t.socket_events, t.notifications, t.request_log, t.users,
+                                 t.students, t.faculty).collect()
+    order = {"set": 0, "delivery": 1, "read": 2}
+    expected = {}
+    for e in sorted(events, key=lambda e: (e.connection_id, e.ts, e.seq, order[e.kind])):
+        n = expected.get(e.connection_id, 0)
+        n = e.amount if e.kind == "set" else (n + e.amount if e.kind == "delivery" else 0)
+        expected[e.connection_id] = n
+    out = badges.stream_unread_badges(spark, base, f"{tmp_out}/sink", f"{tmp_out}/ckpt")
+    got = {r.connection_id: (r["count"], r.badge) for r in out.collect()}
+    assert set(got) == set(expected)
+    for conn, n in expected.items():
+        badge = None if n == 0 else (str(n) if n <= 9 else "9+")
+        assert got[conn] == (n, badge), conn
