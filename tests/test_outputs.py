@@ -70,3 +70,25 @@ def test_jdbc_round_trip_is_exact(spark, data_dir):
     assert back.schema == original.schema or back.columns == original.columns
     assert back.rdd.getNumPartitions() > 1
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+def test_pdf_intake_from_files(spark, tmp_out):
+    import os
+    from quadrangle.sources import exports
+    folder = os.path.join(tmp_out, "uploads")
+    os.makedirs(folder)
+    # Made-up uploads for the test: one real PDF header, one text file named like a PDF.
+    with open(os.path.join(folder, "notes.pdf"), "wb") as f:
+        f.write(b"%PDF-1.4 made up for the test")
+    with open(os.path.join(folder, "fake.pdf"), "wb") as f:
+        f.write(b"plain text pretending to be a pdf")
+    with open(os.path.join(folder, "declared.bin"), "wb") as f:
+        f.write(b"no signature but declared")
+    types = spark.createDataFrame([("declared.bin", "application/pdf")], "name string, mime_type string")
+    uploads = exports.read_uploads(spark, folder, types)
+    kept = {r.original_name: r for r in exports.ingest_pdfs(uploads).collect()}
+    assert set(kept) == {"notes.pdf", "declared.bin"}
+    for name, r in kept.items():
+        ms, rest = r.file_name.split("-", 1)
+        assert rest == name and ms.isdigit()
+        assert r.url == "/uploads/pdfs/" + r.file_name
