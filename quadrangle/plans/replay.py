@@ -52,38 +52,71 @@ def _mark_read_outcomes(log: DataFrame) -> DataFrame:
                     .alias("outcome")))
 
 
+# Route steps in dependency order: (routes a step handles, step).
+STEPS = [
+    ((RQ.ROUTE_ADD_DEPARTMENT,), lambda log, t: RG.add_departments(log, t["department"])),
+    ((RQ.ROUTE_SET_HOD,), lambda log, t: RG.assign_hods(log, t["department"], t["faculty"])),
+    ((RQ.ROUTE_SIGNUP,), lambda log, t: AC.register_users(log, t["users"])),
+    ((RQ.ROUTE_ADD_FACULTY,),
+     lambda log, t: AC.onboard_faculty(log, t["faculty"], t["users"], t["department"])),
+    ((RQ.ROUTE_ADD_STUDENT,),
+     lambda log, t: AC.onboard_students(log, t["students"], t["users"], t["department"])),
+    ((RQ.ROUTE_ADD_COURSE,), lambda log, t: RG.add_courses(log, t["courses"], t["department"])),
+    ((RQ.ROUTE_ADD_TEACHING,),
+     lambda log, t: RG.assign_teaching(log, t["teaches"], t["faculty"], t["courses"])),
+    ((RQ.ROUTE_ADD_ENROLLMENT,),
+     lambda log, t: RG.enroll_students(log, t["enrollments"], t["students"], t["courses"])),
+    ((RQ.ROUTE_ATTENDANCE,),
+     lambda log, t: SH.record_attendance(log, t["attendance"], t["courses"], t["students"])),
+    ((RQ.ROUTE_APPLY_LEAVE,),
+     lambda log, t: LV.apply_leave(log, t["faculty"], t["faculty_leave"])),
+    ((RQ.ROUTE_APPROVE_LEAVE, RQ.ROUTE_REJECT_LEAVE),
+     lambda log, t: LV.decide_leave(log, t["faculty_leave"], t["faculty"], t["notifications"])),
+    ((RQ.ROUTE_SEND,), lambda log, t: NT.send_notifications(log, t["notifications"])),
+    ((RQ.ROUTE_LOGIN,), None),
+    ((RQ.ROUTE_MARK_READ,), None),
+    ((RQ.ROUTE_REMOVE_TEACHING,), lambda log, t: RG.remove_teaching(log, t["teaches"])),
+    ((RQ.ROUTE_REMOVE_ENROLLMENT,), lambda log, t: RG.remove_enrollments(log, t["enrollments"])),
+    ((RQ.ROUTE_REMOVE_COURSE,),
+     lambda log, t: RG.remove_courses(log, t["courses"], t["enrollments"], t["teaches"],
+                                      t["attendance"])),
+    ((RQ.ROUTE_REMOVE_STUDENT,),
+     lambda log, t: AC.remove_students(log, t["students"], t["enrollments"], t["attendance"],
+                                       t["users"])),
+    ((RQ.ROUTE_REMOVE_FACULTY,),
+     lambda log, t: AC.remove_faculty(log, t["faculty"], t["teaches"], t["faculty_leave"],
+                                      t["department"], t["users"])),
+    ((RQ.ROUTE_REMOVE_DEPARTMENT,),
+     lambda log, t: RG.remove_departments(log, t["department"], t["faculty"], t["students"],
+                                          t["courses"])),
+]
+
+
 def apply_window(log: DataFrame, t: dict[str, DataFrame]) -> tuple[dict, DataFrame]:
-    """All routes of one window, in dependency order; returns (tables, outcomes)."""
+    """All routes of one window, in dependency order; returns (tables, outcomes).
+
+    Only the steps of routes present in the window run; the set of route
+    names is at most one per step, so reading it to the driver is bounded.
+    """
     t = dict(t)
+    present = {r.route for r in log.select("route").distinct().collect()}
     parts: list[DataFrame] = []
-
-    def step(result: WriteResult) -> None:
-        parts.append(_outcomes(result.outcomes, log).checkpoint(eager=True))
-        t.update({name: df.checkpoint(eager=True) for name, df in result.tables.items()})
-
-    step(RG.add_departments(log, t["department"]))
-    step(RG.assign_hods(log, t["department"], t["faculty"]))
-    step(AC.register_users(log, t["users"]))
-    step(AC.onboard_faculty(log, t["faculty"], t["users"], t["department"]))
-    step(AC.onboard_students(log, t["students"], t["users"], t["department"]))
-    step(RG.add_courses(log, t["courses"], t["department"]))
-    step(RG.assign_teaching(log, t["teaches"], t["faculty"], t["courses"]))
-    step(RG.enroll_students(log, t["enrollments"], t["students"], t["courses"]))
-    step(SH.record_attendance(log, t["attendance"], t["courses"], t["students"]))
-    step(LV.apply_leave(log, t["faculty"], t["faculty_leave"]))
-    step(LV.decide_leave(log, t["faculty_leave"], t["faculty"], t["notifications"]))
-    step(NT.send_notifications(log, t["notifications"]))
-    parts.append(_login_outcomes(log, t["users"]).checkpoint(eager=True))
-    parts.append(_mark_read_outcomes(log).checkpoint(eager=True))
-    t["notifications"] = N.mark_read(t["notifications"],
-                                     NT.normalize_viewers(log)).checkpoint(eager=True)
-    step(RG.remove_teaching(log, t["teaches"]))
-    step(RG.remove_enrollments(log, t["enrollments"]))
-    step(RG.remove_courses(log, t["courses"], t["enrollments"], t["teaches"], t["attendance"]))
-    step(AC.remove_students(log, t["students"], t["enrollments"], t["attendance"], t["users"]))
-    step(AC.remove_faculty(log, t["faculty"], t["teaches"], t["faculty_leave"], t["department"],
-                           t["users"]))
-    step(RG.remove_departments(log, t["department"], t["faculty"], t["students"], t["courses"]))
+    for routes, run in STEPS:
+        if not present.intersection(routes):
+            continue
+        if routes == (RQ.ROUTE_LOGIN,):
+            parts.append(_login_outcomes(log, t["users"]).checkpoint(eager=True))
+        elif routes == (RQ.ROUTE_MARK_READ,):
+            parts.append(_mark_read_outcomes(log).checkpoint(eager=True))
+            t["notifications"] = N.mark_read(t["notifications"],
+                                             NT.normalize_viewers(log)).checkpoint(eager=True)
+        else:
+            result = run(log, t)
+            parts.append(_outcomes(result.outcomes, log).checkpoint(eager=True))
+            t.update({name: df.checkpoint(eager=True) for name, df in result.tables.items()})
+    if not parts:
+        empty = log.select("seq", "route", F.lit(None).cast("string").alias("outcome"))
+        return t, empty.where(F.lit(False))
     outcomes = parts[0]
     for p in parts[1:]:
         outcomes = outcomes.unionByName(p)
