@@ -195,6 +195,20 @@ def current_month_flags(spark: SparkSession, base_dir: str,
     return A.current_month_flags(Tables(spark, base_dir).attendance, as_of)
 
 
+def repeated_marks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.repeated_marks(Tables(spark, base_dir).attendance)
+
+
+def unenrolled_marks(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return A.unenrolled_marks(t.attendance, t.enrollments)
+
+
+def attendance_alerts(spark: SparkSession, base_dir: str,
+                      as_of: str = A.DEFAULT_AS_OF) -> DataFrame:
+    return A.attendance_alerts(attendance_summary(spark, base_dir, as_of))
+
+
 def write_student_dashboards_json(spark: SparkSession, base_dir: str, out_path: str) -> None:
     """Every student's dashboard record as one JSON line, NULL fields written out."""
     D.write_dashboards_json(student_dashboards(spark, base_dir), out_path)

@@ -166,3 +166,40 @@ def build_attendance_sheets(sheets: DataFrame, absentees: DataFrame, enrollments
 def absentees_from_nested(sheets: DataFrame) -> DataFrame:
     """Long form of sheet requests that carry an ``absent`` array of student ids."""
     return sheets.select("course_id", "attd_date", F.explode("absent").alias("student_id"))
+
+
+def repeated_marks(attendance: DataFrame) -> DataFrame:
+    """Marks entered more than once for one student, course and day.
+
+    Sheets re-entered late leave a second mark under a new id, sometimes
+    with another status; every copy counts in the reports, so these are
+    worth fixing at the source.  One row per repeated (student, course,
+    date) with the number of marks, the distinct statuses and the ids.
+    """
+    marks = attendance.where(F.col("student_id").isNotNull() & F.col("course_id").isNotNull()
+                             & F.col("attd_date").isNotNull())
+    return (marks.groupBy("student_id", "course_id", "attd_date")
+            .agg(F.count(F.lit(1)).alias("marks"),
+                 F.sort_array(F.collect_set("status")).alias("statuses"),
+                 F.min("attd_id").alias("first_attd_id"))
+            .where(F.col("marks") > 1))
+
+
+def unenrolled_marks(attendance: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """Marks of a student for a course they have no enrollment in, in any term."""
+    enrolled = enrollments.select("student_id", "course_id").distinct()
+    return (attendance.where(F.col("student_id").isNotNull() & F.col("course_id").isNotNull())
+            .join(enrolled, ["student_id", "course_id"], "left_anti")
+            .select("attd_id", "student_id", "course_id", "attd_date", "status"))
+
+
+def attendance_alerts(summary: DataFrame) -> DataFrame:
+    """Enrolled courses whose overall attendance band is not green, for advisors.
+
+    Built on the attendance summary, so the percentage is the one the
+    student sees; ``band`` is orange (75 to under 90) or red (under 75).
+    """
+    return (summary.withColumn("band", C.band("overall_percentage"))
+            .where(F.col("band") != "green")
+            .select("user_id", "student_id", "course_id", "course_name", "faculty_name",
+                    "present_days", "total_days", "overall_percentage", "band"))
