@@ -45,10 +45,16 @@ def golden() -> dict[str, list[tuple]]:
             "request_log": [], "socket_events": []}
 
 
+def _nullable(struct):
+    from pyspark.sql import types as T
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in struct.fields])
+
+
 def write(spark, rows: dict[str, list[tuple]], folder: str) -> str:
+    """Store the rows as Parquet tables; broken rows (NULL keys) are allowed on purpose."""
     for name, data in rows.items():
-        spark.createDataFrame(data, schema.TABLES[name]).coalesce(1).write.mode("overwrite") \
-            .parquet(f"{folder}/{name}.parquet")
+        spark.createDataFrame(data, _nullable(schema.TABLES[name])).coalesce(1) \
+            .write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
     return folder
 
 
