@@ -83,14 +83,35 @@ def utc_wall_clock(ts: str | Column) -> Column:
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), col(ts).cast("timestamp_ntz"))
 
 
+# Date display styles of the pages, as date_format patterns (English month names, UTC):
+# dashboard profile dates, notification dates, short notification dates, attendance sheets.
+DATE_STYLES = {
+    "dashboard": "d MMM yyyy",
+    "notification": "dd MMM yyyy",
+    "notification_short": "d MMM",
+    "sheet": "yyyy-MM-dd",
+}
+NOT_AVAILABLE = "Not available"
+
+
+def display_date(value: str | Column, style: str, instant: bool = True) -> Column:
+    """A date or instant as the pages print it; ``Not available`` when missing.
+
+    Instants (timestamps) print their UTC calendar day; plain dates
+    (``instant=False``) print as stored, whatever the session time zone.
+    """
+    v = utc_wall_clock(value) if instant else col(value)
+    return F.coalesce(F.date_format(v, DATE_STYLES[style]), F.lit(NOT_AVAILABLE))
+
+
 def day_text(ts: str | Column) -> Column:
     """Padded day, short English month and year, e.g. ``05 Aug 2024``."""
-    return F.coalesce(F.date_format(utc_wall_clock(ts), "dd MMM yyyy"), F.lit("Not available"))
+    return display_date(ts, "notification")
 
 
 def short_day_text(ts: str | Column) -> Column:
     """Unpadded day and short month, e.g. ``5 Aug``."""
-    return F.coalesce(F.date_format(utc_wall_clock(ts), "d MMM"), F.lit("Not available"))
+    return display_date(ts, "notification_short")
 
 
 def text_fallback(c: str | Column, default: str) -> Column:

@@ -303,3 +303,13 @@ def test_replay_in_arrival_order_across_routes(spark, tmp_path, college):
     assert exact.tables["students"].where("student_id = 'N1'").count() == 1
     one_pass = {r.seq: r.outcome for r in W.apply_admin_requests(spark, base).collect()}
     assert set(one_pass) == set(got)
+
+
+def test_display_date_styles(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 8, 5, 23, 30), D(2024, 8, 5)), (None, None)],
+                               "ts timestamp, d date")
+    styles = ["dashboard", "notification", "notification_short", "sheet"]
+    got = df.select(*[C.display_date("ts", s).alias(s) for s in styles],
+                    C.display_date("d", "dashboard", instant=False).alias("from_date")).collect()
+    assert tuple(got[0]) == ("5 Aug 2024", "05 Aug 2024", "5 Aug", "2024-08-05", "5 Aug 2024")
+    assert set(got[1]) == {"Not available"}
