@@ -12,6 +12,7 @@ from tests.compare import assert_same
 
 @pytest.fixture()
 def dirty(spark, tmp_path):
+    """The hand-built college with broken rows injected; all values made up for the test."""
     rows = FX.golden()
     rows["users"] += [(16, "ADMIN  ", "hash", "admin"), (17, "x" * 51, None, "superuser-role")]
     rows["department"].append((6, None, 99))

@@ -70,6 +70,7 @@ def replay(bodies, college):
     return out
 
 
+# Bodies, including deliberately broken JSON, are made up for the test.
 body = st.one_of(
     st.fixed_dictionaries({}, optional={k: st.sampled_from(v) for k, v in VALUES.items()})
     .map(json.dumps),

@@ -179,6 +179,7 @@ def test_sheet_duplicate_and_unknown_student(spark, tmp_path, college):
         FX.request(5, "POST /faculty/attendance",
                    {"courseId": "CS102", "date": "2024-08-09",
                     "attendance": [{"studentId": "S006", "status": "A"}]}),
+        # A truncated body, made up for the test.
         FX.request(6, "POST /faculty/attendance", raw='{"courseId": "CS1')]
     base = FX.write(spark, college, str(tmp_path / "t"))
     res = writes.record_attendance_result(spark, base)
@@ -229,6 +230,7 @@ def test_targets_length_and_personal(spark, tmp_path, college):
 
 
 def test_username_collides_ignoring_case_and_accents(spark, tmp_path, college):
+    # Usernames and passwords are made up for the test.
     college["request_log"] = [
         FX.request(1, "POST /signup", {"username": "ADMIN", "password": "x", "role": "student"}),
         FX.request(2, "POST /signup", {"username": "Zoé", "password": "x", "role": "faculty"}),
