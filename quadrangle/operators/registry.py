@@ -31,7 +31,7 @@ def add_courses(request_log: DataFrame, courses: DataFrame, department: DataFram
     dept_given = ~dept.is_null
     reqs = reqs.select(
         "seq", cid.as_text.alias("course_id"), name.as_text.alias("course_name"),
-        credits.whole_number.cast("int").alias("credits"),
+        credits.whole_number.try_cast("int").alias("credits"),
         dept.whole_number.alias("dept_id"), dept_given.alias("_dept_given"),
         outcome((~F.col("body_is_object"), "invalid_value"),
                 (cid.is_null | name.is_null, "missing_field"),
@@ -146,8 +146,8 @@ def enroll_students(request_log: DataFrame, enrollments: DataFrame, students: Da
     out = decided.select("seq", "outcome",
                          F.when(ok, F.col("_sid")).alias("student_id"),
                          F.when(ok, F.col("_cid")).alias("course_id"),
-                         F.when(ok, F.col("_sem")).cast("int").alias("semester"),
-                         F.when(ok, F.col("_year")).cast("int").alias("year"))
+                         F.when(ok, F.col("_sem")).try_cast("int").alias("semester"),
+                         F.when(ok, F.col("_year")).try_cast("int").alias("year"))
     new = out.where(ok).select(new_keys("seq", enrollments, "enroll_id").alias("enroll_id"),
                                "student_id", "course_id", "semester", "year")
     return WriteResult(out, {"enrollments": enrollments.unionByName(new)})
@@ -195,8 +195,8 @@ def assign_teaching(request_log: DataFrame, teaches: DataFrame, faculty: DataFra
                          F.when(ok, F.col("_fid")).alias("faculty_id"),
                          F.when(ok, F.col("_cid")).alias("course_id"),
                          F.when(ok, F.col("_sec")).alias("section"),
-                         F.when(ok, F.col("_sem")).cast("int").alias("semester"),
-                         F.when(ok, F.col("_year")).cast("int").alias("year"))
+                         F.when(ok, F.col("_sem")).try_cast("int").alias("semester"),
+                         F.when(ok, F.col("_year")).try_cast("int").alias("year"))
     new = out.where(ok).select(new_keys("seq", teaches, "teach_id").alias("teach_id"),
                                "faculty_id", "course_id", "semester", "year", "section")
     return WriteResult(out, {"teaches": teaches.unionByName(new)})
