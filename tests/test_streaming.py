@@ -52,6 +52,8 @@ def write_like_source(pdf, path):
     for c in pdf.columns:
         if pd.api.types.is_datetime64_any_dtype(pdf[c]) and pdf[c].dt.tz is None:
             pdf[c] = pdf[c].dt.tz_localize("UTC")
+        elif pdf[c].dtype == object and pdf[c].isna().all():
+            pdf[c] = pdf[c].astype("string")
     pdf.to_parquet(path, index=False, coerce_timestamps="us", allow_truncated_timestamps=True)
 
 
@@ -140,3 +142,21 @@ def test_badges_equal_replay(spark, data_dir, folder, tmp_out):
     for conn, n in expected.items():
         badge = None if n == 0 else (str(n) if n <= 9 else "9+")
         assert got[conn] == (n, badge), conn
+
+
+def test_copy_in_later_micro_batch_is_stored_once(spark, sf001, tmp_out):
+    log = Tables(spark, sf001).request_log.where("route = 'POST /notifications/send'").toPandas()
+    log = log.sort_values("seq")
+    first, second = log.iloc[: len(log) // 2], log.iloc[len(log) // 2:]
+    repeated = pd.concat([second, first.head(5)])
+    os.makedirs(f"{tmp_out}/src/a")
+    os.makedirs(f"{tmp_out}/src/b")
+    write_like_source(first.copy(), f"{tmp_out}/src/a/request_log.parquet")
+    write_like_source(repeated.copy(), f"{tmp_out}/src/b/request_log.parquet")
+    write_like_source(Tables(spark, sf001).notifications.toPandas(),
+                      f"{tmp_out}/src/notifications.parquet")
+    out = notices.stream_store_notifications(spark, f"{tmp_out}/src", f"{tmp_out}/sink",
+                                             f"{tmp_out}/ckpt", max_files_per_trigger=1)
+    assert out.count() == out.select("seq").distinct().count()
+    ok = writes.send_notifications(spark, sf001).where("outcome = 'ok'").count()
+    assert out.count() == ok
