@@ -68,12 +68,13 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table, column in checks:
         c = F.col(column)
-        value = F.lower(F.rtrim(c)) if column in CASELESS_COLUMNS else c.cast("string")
+        # Group on the native key (8-byte ids, not their text); only repeats are cast.
+        value = F.lower(F.rtrim(c)) if column in CASELESS_COLUMNS else c
         parts.append(tables[table].select(value.alias("value")).where(F.col("value").isNotNull())
                      .groupBy("value").agg(F.count(F.lit(1)).alias("count"))
                      .where(F.col("count") > 1)
                      .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                             "value", "count"))
+                             F.col("value").cast("string").alias("value"), "count"))
     return _union(parts)
 
 
