@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrangle.functions import columns as C
+from quadrangle.session import salt_buckets
 
 # Default month for the "current month" columns; callers pass their own date.
 DEFAULT_AS_OF = "2025-03-14"
@@ -142,8 +143,12 @@ def current_month_flags(attendance: DataFrame, as_of: str = DEFAULT_AS_OF) -> Da
                              C.in_month("attd_date", as_of).alias("in_month"))
 
 
+# Ways a course's roster is split when sheets are expanded over it.
+ROSTER_SALTS = 32
+
+
 def build_attendance_sheets(sheets: DataFrame, absentees: DataFrame, enrollments: DataFrame,
-                            students: DataFrame) -> DataFrame:
+                            students: DataFrame, salts: int | None = None) -> DataFrame:
     """Class sheets from the roster: everyone present except listed absentees.
 
     ``sheets`` holds one row per requested (course_id, attd_date) and
@@ -151,13 +156,22 @@ def build_attendance_sheets(sheets: DataFrame, absentees: DataFrame, enrollments
     absent, so no sheet is ever gathered into one array.  Each sheet expands
     over every enrollments row of its course whose student exists (all
     terms, repeats kept); absentees not on the roster are dropped.
+
+    A course most students take has both many sheets and a long roster, so
+    the roster is split into ``salts`` buckets by student and every sheet
+    (the small side) is repeated once per bucket: one course's sheets are
+    built by ``salts`` tasks.
     """
+    salts = salts or salt_buckets(enrollments, ROSTER_SALTS)
     roster = (enrollments.select("course_id", "student_id")
-              .join(students.select("student_id"), "student_id", "left_semi"))
+              .join(students.select("student_id"), "student_id", "left_semi")
+              .withColumn("salt", F.pmod(F.xxhash64("student_id"), F.lit(salts))))
     absent = (absentees.select("course_id", "attd_date", "student_id")
               .where(F.col("student_id").isNotNull()).distinct()
               .withColumn("is_absent", F.lit(True)))
-    return (sheets.select("course_id", "attd_date").distinct().join(roster, "course_id")
+    requested = (sheets.select("course_id", "attd_date").distinct()
+                 .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
+    return (requested.join(roster, ["course_id", "salt"])
             .join(absent, ["course_id", "attd_date", "student_id"], "left")
             .select("course_id", "attd_date", "student_id",
                     F.when(F.col("is_absent"), F.lit("A")).otherwise(F.lit("P")).alias("status")))

@@ -55,3 +55,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and cut its lineage."""
     return df.checkpoint(eager=True)
+
+
+def salt_buckets(df: DataFrame, upper: int) -> int:
+    """How many ways to split a hot key: ``upper``, but never more than shuffle partitions."""
+    try:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        partitions = upper
+    return max(1, min(upper, partitions))
