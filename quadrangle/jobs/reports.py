@@ -204,6 +204,11 @@ def unenrolled_marks(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.unenrolled_marks(t.attendance, t.enrollments)
 
 
+def course_day_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return A.course_day_coverage(t.attendance, t.enrollments, t.students)
+
+
 def attendance_alerts(spark: SparkSession, base_dir: str,
                       as_of: str = A.DEFAULT_AS_OF) -> DataFrame:
     return A.attendance_alerts(attendance_summary(spark, base_dir, as_of))

@@ -217,3 +217,37 @@ def attendance_alerts(summary: DataFrame) -> DataFrame:
             .where(F.col("band") != "green")
             .select("user_id", "student_id", "course_id", "course_name", "faculty_name",
                     "present_days", "total_days", "overall_percentage", "band"))
+
+
+def course_day_coverage(attendance: DataFrame, enrollments: DataFrame,
+                        students: DataFrame) -> DataFrame:
+    """Per course and class day: roster size against the marks stored.
+
+    A class day is a (course, date) with at least one mark.  ``roster_size``
+    counts distinct enrolled students who exist; ``marks`` every stored mark
+    (repeats included); ``marked_students`` distinct students marked;
+    ``enrolled_marked`` those of them on the roster; ``unmarked`` roster
+    students with no mark that day.  Everything is counted from distinct
+    rows first, so the hot course is aggregated map-side, never gathered.
+    """
+    marks = attendance.where(F.col("course_id").isNotNull() & F.col("attd_date").isNotNull())
+    per_day = marks.groupBy("course_id", "attd_date").agg(F.count(F.lit(1)).alias("marks"))
+    marked = (marks.where(F.col("student_id").isNotNull())
+              .select("course_id", "attd_date", "student_id").distinct())
+    roster = (enrollments.select("course_id", "student_id")
+              .join(students.select("student_id"), "student_id", "left_semi").distinct())
+    roster_size = roster.groupBy("course_id").agg(F.count(F.lit(1)).alias("roster_size"))
+    marked_counts = (marked.groupBy("course_id", "attd_date")
+                     .agg(F.count(F.lit(1)).alias("marked_students")))
+    on_roster = (marked.join(roster, ["course_id", "student_id"])
+                 .groupBy("course_id", "attd_date")
+                 .agg(F.count(F.lit(1)).alias("enrolled_marked")))
+    zero = F.lit(0).cast("bigint")
+    out = (per_day.join(marked_counts, ["course_id", "attd_date"], "left")
+           .join(on_roster, ["course_id", "attd_date"], "left")
+           .join(roster_size, "course_id", "left"))
+    size = F.coalesce("roster_size", zero)
+    hit = F.coalesce("enrolled_marked", zero)
+    return out.select("course_id", "attd_date", size.alias("roster_size"), "marks",
+                      F.coalesce("marked_students", zero).alias("marked_students"),
+                      hit.alias("enrolled_marked"), (size - hit).alias("unmarked"))
