@@ -3,8 +3,9 @@
     python -m quadrangle JOB BASE_DIR [--out PATH] [--show N] [--apply OUT_DIR]
 
 ``--out`` stores the job's result as Parquet, ``--show`` prints rows, and
-``--apply`` (batch-write jobs) stores the new tables and outcomes under
-OUT_DIR with a commit marker.  Without ``spark.checkpoint.dir`` in the
+``--apply`` (batch-write jobs) stores the tables the batch changed and the
+outcomes under OUT_DIR with a commit marker; unchanged tables stay in
+BASE_DIR.  Without ``spark.checkpoint.dir`` in the
 Spark configuration, pass ``--checkpoint-dir`` naming shared storage.
 """
 
