@@ -7,6 +7,7 @@ silently changing types.  Column pruning and filters reach the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +29,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor: ``Tables(spark, base)["attendance"]`` or ``.attendance``."""
+    """Lazy accessor: ``Tables(spark, base)["attendance"]`` or ``.attendance``.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    ``overlays`` are folders written by later batches (newest last); a table
+    found in one of them replaces the one in ``base_dir``.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, *overlays: str):
         self.spark = spark
         self.base_dir = base_dir
+        self.overlays = overlays
 
     def __getitem__(self, name: str) -> DataFrame:
+        for folder in reversed(self.overlays):
+            try:
+                return read_table(self.spark, folder, name)
+            except AnalysisException:
+                continue
         return read_table(self.spark, self.base_dir, name)
 
     def __getattr__(self, name: str) -> DataFrame:

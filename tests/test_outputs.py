@@ -92,3 +92,15 @@ def test_pdf_intake_from_files(spark, tmp_out):
         ms, rest = r.file_name.split("-", 1)
         assert rest == name and ms.isdigit()
         assert r.url == "/uploads/pdfs/" + r.file_name
+
+
+def test_batch_output_overlays_input(spark, data_dir, tmp_out):
+    from quadrangle.jobs import writes
+    base = f"{data_dir}/sf0.001"
+    result = writes.record_attendance_result(spark, base)
+    writes.run_write(spark, result, f"{tmp_out}/next")
+    state = Tables(spark, base, f"{tmp_out}/next")
+    stored = result.tables["attendance"].count()
+    assert state.attendance.count() == stored
+    assert state.students.count() == Tables(spark, base).students.count()
+    assert stored >= Tables(spark, base).attendance.count()
