@@ -10,6 +10,7 @@ sets.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,6 +30,9 @@ LINK_PERCENT = 75
 COORDINATES = 64
 MATCHES = 34
 
+#: Classes indexed together, about, when components are compared.
+BLOCK_MEMBERS = 1000
+
 _draw = np.random.default_rng(20_240_601)
 FACTORS = _draw.integers(0, 2**31, COORDINATES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 MASKS = _draw.integers(0, 2**32, COORDINATES, dtype=np.uint32)
@@ -118,6 +122,61 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(100 * both >= LINK_PERCENT * (F.size("a_set") + F.size("b_set") - both)).select("a", "b"))
 
 
+def compare(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """Links between components, from rows sorted by family, block and part.
+
+    A block's members (part 0) are indexed by their shingles; each probe (part
+    1) then counts what it shares with all of them at once.  One link between
+    a probe and a component is enough.
+    """
+    for _, block in itertools.groupby(rows, key=lambda row: row[:2]):
+        members: list[tuple] = []
+        index = None
+        for _, _, probing, node, component, found in block:
+            found = np.asarray(found, np.int64)
+            if not probing:
+                members.append((node, component, found))
+                continue
+            if index is None:
+                nodes, owners, sets = zip(*members)
+                sizes = np.array([len(x) for x in sets])
+                owners, values = np.array(owners), np.concatenate(sets)
+                order = np.argsort(values)
+                index = values[order], np.repeat(np.arange(len(nodes)), sizes)[order]
+            first, last = (np.searchsorted(index[0], found, side) for side in ("left", "right"))
+            counts = last - first
+            hits = np.repeat(last - np.cumsum(counts), counts) + np.arange(counts.sum())
+            both = np.bincount(index[1][hits], minlength=len(nodes))
+            linked = (100 * both >= LINK_PERCENT * (sizes + len(found) - both)) & (owners != component)
+            for other in np.unique(owners[linked]).tolist():
+                yield component, other
+
+
+def links_between(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between components that meet under a coordinate value.
+
+    A family is the largest component under a value with everything that it
+    meets there.  Its members are indexed in blocks of bounded size, and those
+    outside the largest component are held against every block.
+    """
+    listed = placed.select("node", "component", F.explode("prefix").alias("key"))
+    largest = (listed.groupBy("key", "component").agg(F.count("*").alias("n"))
+               .groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts"))
+               .where("parts > 1").select("key", F.col("top.component").alias("family")))
+    members = listed.join(largest, "key").select("family", "node", "component").distinct().checkpoint()
+    blocks = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"))
+    rows = members.join(blocks, "family").join(sets, "node")
+    columns = ["node", "component", "shingles"]
+    indexed = rows.select("family", F.pmod(F.hash("node"), "blocks").alias("block"),
+                          F.lit(0).alias("probing"), *columns)
+    probes = rows.where("component != family").select(
+        "family", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+        F.lit(1).alias("probing"), *columns)
+    sorted_rows = (indexed.union(probes).repartition("family", "block")
+                   .sortWithinPartitions("family", "block", "probing"))
+    return map_rows(sorted_rows, ["family", "block", "probing", *columns], compare, "a long, b long")
+
+
 def link_classes(documents: DataFrame, classes: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all classes that are linked with another one.
 
@@ -141,26 +200,9 @@ def link_classes(documents: DataFrame, classes: DataFrame) -> DataFrame:
     first = components(confirmed(stars, sets))
 
     placed = (nodes.join(first, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")).checkpoint())
-    listed = placed.select("node", "component", "prefix", "signature", F.explode("prefix").alias("key"))
-    largest = (listed.groupBy("key", "component").agg(F.count("*").alias("n"))
-               .groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts"))
-               .where("parts > 1").select("key", F.col("top.component").alias("largest")))
-    mixed = listed.join(largest, "key")
-    a = mixed.where(F.col("component") != F.col("largest")).select(
-        "key", F.col("node").alias("a"), F.col("component").alias("a_component"),
-        F.col("prefix").alias("a_prefix"), F.col("signature").alias("a_sign"))
-    b = mixed.select("key", F.col("node").alias("b"), F.col("component").alias("b_component"), "largest",
-                     F.col("prefix").alias("b_prefix"), F.col("signature").alias("b_sign"))
-    met = ((a["key"] == b["key"]) & (F.col("a_component") != F.col("b_component"))
-           & ((F.col("b_component") == F.col("largest")) | (F.col("a") < F.col("b")))
-           # A pair that meets under several values counts under the first of them.
-           & (F.array_intersect("a_prefix", "b_prefix")[0] == a["key"])
-           & (collisions(F.col("a_sign"), F.col("b_sign")) >= MATCHES))
-    rest = confirmed(a.join(b, met).select("a", "b"), sets)
+              .select("node", "prefix", F.coalesce("component", "node").alias("component")).checkpoint())
+    second = components(links_between(placed, sets))
     owner = placed.select("node", "component")
-    second = components(rest.join(owner.toDF("a", "x"), "a").join(owner.toDF("b", "y"), "b")
-                        .select(F.col("x").alias("a"), F.col("y").alias("b")))
     return (owner.join(second.toDF("component", "whole"), "component", "left")
             .select("node", F.coalesce("whole", "component").alias("component")))
 

@@ -120,7 +120,8 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
                                           F.max("first_id").alias("high")).where("n > 1 AND low < high"))
     edges = (found.join(index.drop("n").join(varied.select("anchor"), "anchor"), ["anchor", "phrase"])
              .where(F.col("doc_id") == F.col("first_id")).select("doc_id", "first", "last"))
-    windows = boundary_windows(documents, edges).checkpoint()
+    # Dealt out once for both uses below; the texts, too, are moved once for this and for cleaning.
+    windows = boundary_windows(documents, edges).repartition("window")
     earliest = (windows.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
                 .where("first_id < last_id"))
     single = (windows.join(earliest, "window").where(F.col("doc_id") > F.col("first_id"))
