@@ -145,26 +145,31 @@ def learn_rules(table: dict[str, np.ndarray], bad: np.ndarray, precision: float
     """Decision list whose rules each mark rows as bad.
 
     A rule is accepted if at least ``precision`` of the held-back rows that it
-    matches, and of all rows left, are bad.  No bad rows, or none to tell from
-    the good ones, give an empty list, which keeps everything.
+    matches, and of all rows left, are bad.  What a refused rule matches grows
+    no further rules.  No bad rows, or none to tell from the good ones, give an
+    empty list, which keeps everything.
     """
-    left = np.ones(len(bad), bool)
+    left, tried = np.ones(len(bad), bool), np.zeros(len(bad), bool)
     held = np.random.default_rng(seed).random(len(bad)) < 1 / 3
-    cuts = {name: np.unique(np.quantile(values, np.linspace(0, 1, 65))) if len(values) else values
+    steps = np.linspace(0, 1, 33)
+    cuts = {name: np.unique([np.quantile(values, steps), np.quantile(values[bad], steps)]) if bad.any() else values
             for name, values in table.items()}
     rules: list[Rule] = []
-    while len(rules) < most_rules and bad[left].any():
+    while len(rules) < most_rules and bad[left & ~tried].any():
         def part(rows: np.ndarray) -> dict[str, np.ndarray]:
             return {name: values[rows] for name, values in table.items()}
 
-        rule = prune(grow(part(left & ~held), bad[left & ~held], cuts, longest),
-                     part(left & held), bad[left & held])
-        match = left & matches(rule, table, len(bad)) if rule else np.zeros(len(bad), bool)
-        judged = [bad[match], bad[match & held]]
-        if not match.any() or any(len(x) and x.mean() < precision for x in judged):
+        growing = left & ~held & ~tried
+        grown = grow(part(growing), bad[growing], cuts, longest) if bad[growing].any() else ()
+        rule = prune(grown, part(left & held), bad[left & held])
+        match = left & matches(rule, table, len(bad))
+        if not rule or not (match & ~tried).any():
             break
-        rules.append(rule)
-        left &= ~match
+        if all(not len(x) or x.mean() >= precision for x in (bad[match], bad[match & held])):
+            rules.append(rule)
+            left &= ~match
+        else:
+            tried |= match
     return rules
 
 
