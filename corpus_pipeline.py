@@ -42,7 +42,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents as often as their source's target needs them, in training order."""
-    return curriculum.in_training_order(jobs.place_in_mix(docs)).select(*docs.columns)
+    return curriculum.in_training_order(jobs.place_in_mix(docs, jobs.word_count())).select(*docs.columns)
 
 
 def store_token_ids(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadrangle.llm import (curriculum, decontaminate, near_dedup, passages, quality_rules, sharding,
@@ -88,9 +88,12 @@ def count_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
-def place_in_mix(documents: DataFrame) -> DataFrame:
+def word_count() -> Column:
+    return F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
+
+
+def place_in_mix(documents: DataFrame, size: Column) -> DataFrame:
     """Documents with their sources' targets and their training positions."""
-    size = F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
     rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     kind = (rank % len(SOURCE_WEIGHTS)).cast("int")
     sources = (documents.groupBy("source").agg(F.sum(size.cast("long")).alias("source_size"))
@@ -103,7 +106,8 @@ def place_in_mix(documents: DataFrame) -> DataFrame:
 
 def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """What the mix takes of every document, in order of first use; documents left out come last."""
-    placed = place_in_mix(read(spark, base_dir, "documents").select("doc_id", "source", "text"))
+    sizes = read(spark, base_dir, "documents").select("doc_id", "source", word_count().alias("words"))
+    placed = place_in_mix(sizes, F.col("words"))
     return (placed.select("row.doc_id", "size", "source_size", "target",
                           (F.col("size") * F.size("times")).alias("taken"), "times")
             .orderBy(F.try_element_at("times", F.lit(1)).asc_nulls_last(), "doc_id"))
