@@ -44,8 +44,9 @@ class Tables:
         for folder in reversed(self.overlays):
             try:
                 return read_table(self.spark, folder, name)
-            except AnalysisException:
-                continue
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
         return read_table(self.spark, self.base_dir, name)
 
     def __getattr__(self, name: str) -> DataFrame:

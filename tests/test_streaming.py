@@ -160,3 +160,13 @@ def test_copy_in_later_micro_batch_is_stored_once(spark, sf001, tmp_out):
     assert out.count() == out.select("seq").distinct().count()
     ok = writes.send_notifications(spark, sf001).where("outcome = 'ok'").count()
     assert out.count() == ok
+
+
+def test_streams_read_tables_stored_as_part_files(spark, sf001, tmp_out):
+    """A table gives the same rows from one file and from a folder of several part files."""
+    for name in ("request_log", "socket_events", "notifications"):
+        Tables(spark, sf001)[name].repartition(3).write.parquet(f"{tmp_out}/{name}.parquet")
+    for job in (rooms.room_subscriptions, notices.stream_store_notifications):
+        expected = {tuple(row) for row in job(spark, sf001).collect()}
+        assert expected
+        assert {tuple(row) for row in job(spark, tmp_out).collect()} == expected
