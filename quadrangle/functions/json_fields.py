@@ -15,9 +15,20 @@ NUMERIC_PREFIXES = ("BIGINT", "DECIMAL", "DOUBLE", "FLOAT", "INT", "SMALLINT", "
 
 
 def parse_body(body: str | Column) -> Column:
-    """VARIANT of a body; NULL when the text is NULL or not valid JSON."""
+    """VARIANT of a body; NULL when the text is NULL or not exactly one JSON value.
+
+    Spark's parser stops after the first value and ignores what follows.  The
+    body is therefore parsed as the first element of a list that ends with a
+    checksum of the body: text after the value breaks the list or moves the
+    checksum out of its place.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(b)
+    seal = F.xxhash64(b)
+    sealed = F.try_parse_json(F.concat(F.lit("["), b, F.lit(","), seal.cast("string"), F.lit("]")))
+    # A lambda variable refers to the parsed list twice without parsing it twice.
+    return F.transform(F.array(sealed), lambda found: F.when(
+        F.try_variant_get(found, "$[1]", "bigint") == seal,
+        F.variant_get(found, "$[0]", "variant")))[0]
 
 
 def is_object(body: str | Column, parsed: Column) -> Column:

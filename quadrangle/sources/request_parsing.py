@@ -47,7 +47,7 @@ def parse_request_log(request_log: DataFrame) -> DataFrame:
     marks = F.when((F.col("route") == RQ.ROUTE_ATTENDANCE) & F.col("body_is_object") & is_list,
                    F.size(F.try_variant_get(sheet_list, "$", "array<variant>")))
     return reqs.select("seq", "received_at", "route", "path_id", ok.alias("body_ok"),
-                       F.when(F.col("body_is_object"), F.size(F.json_object_keys("body")))
+                       F.when(F.col("body_is_object"), F.size(F.array_distinct(F.json_object_keys("body"))))
                        .cast("int").alias("field_count"),
                        marks.cast("int").alias("marks"))
 

@@ -54,7 +54,11 @@ def with_body(requests: DataFrame) -> DataFrame:
     instead of being pushed below with the parse copied into every
     condition (the optimizer may push a filter through a plain projection
     by inlining the projected expression each time it is referenced).
+
+    An object may repeat a key, whose last value then counts; Spark takes
+    that from a setting of the session, which is made here.
     """
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = F.inline(F.array(F.struct(parse_body("body").alias("v"))))
     return (requests.select("*", parsed)
                     .withColumn("body_is_object", is_object("body", F.col("v"))))
