@@ -50,11 +50,13 @@ def _teacher_groups(courses: DataFrame, teaches: DataFrame, faculty: DataFrame)
             .agg(F.count(F.lit(1)).alias("n_teach")))
 
 
-def _enrolled(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
-    """(student_id, course_id) -> n_enr for enrollments of existing courses."""
+def _enrolled(enrollments: DataFrame) -> DataFrame:
+    """(student_id, course_id) -> n_enr.
+
+    Counted before any join on the course: rows spread by course would put
+    everyone on the first-year course into one task.
+    """
     return (enrollments.where(F.col("student_id").isNotNull())
-            .select("student_id", "course_id")
-            .join(courses.select("course_id"), "course_id", "left_semi")
             .groupBy("student_id", "course_id").agg(F.count(F.lit(1)).alias("n_enr")))
 
 
@@ -74,7 +76,7 @@ def _overall(enrolled: DataFrame, courses: DataFrame, teaches: DataFrame, facult
 def attendance_overall(enrollments: DataFrame, courses: DataFrame, teaches: DataFrame,
                        faculty: DataFrame, attendance: DataFrame) -> DataFrame:
     """Present and total marks per student, enrolled course and teacher name."""
-    out = _overall(_enrolled(enrollments, courses), courses, teaches, faculty,
+    out = _overall(_enrolled(enrollments), courses, teaches, faculty,
                    mark_counts(attendance))
     return out.select("student_id", "course_id", "course_name", "faculty_name",
                       "present_days", "total_days")
@@ -113,7 +115,7 @@ def attendance_summary(students: DataFrame, enrollments: DataFrame, courses: Dat
     rounding; students without enrollments give no rows.
     """
     known = students.select("student_id", "user_id")
-    enrolled = _enrolled(enrollments, courses).join(known, "student_id")
+    enrolled = _enrolled(enrollments).join(known, "student_id")
     out = _overall(enrolled, courses, teaches, faculty, mark_counts(attendance, as_of))
     return out.select(
         "user_id", "student_id", "course_id", "course_name", "faculty_name",

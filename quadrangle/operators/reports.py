@@ -250,9 +250,9 @@ def student_course_counts(students: DataFrame, department: DataFrame, enrollment
     so that the hot first-year course is never expanded row by row.
     """
     known = students.select("student_id", "dept_id").join(department.select("dept_id"), "dept_id")
-    per_course = (enrollments.select("student_id", "course_id")
-                  .join(courses.select("course_id"), "course_id")
-                  .groupBy("student_id", "course_id").agg(F.count(F.lit(1)).alias("n_enr")))
+    per_course = (enrollments.groupBy("student_id", "course_id")
+                  .agg(F.count(F.lit(1)).alias("n_enr"))
+                  .join(courses.select("course_id"), "course_id"))
     teachers = (_teachers(teaches.select("faculty_id", "course_id"), faculty)
                 .groupBy("course_id").agg(F.count(F.lit(1)).alias("n_teach")))
     counts = (per_course.join(teachers, "course_id")
