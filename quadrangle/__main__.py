@@ -1,11 +1,12 @@
 """Command line: run one job over a folder of tables.
 
-    python -m quadrangle JOB BASE_DIR [--out PATH] [--show N] [--apply OUT_DIR]
+    python -m quadrangle JOB BASE_DIR [--out PATH] [--show N] [--apply OUT_DIR [--after DIR]...]
 
 ``--out`` stores the job's result as Parquet, ``--show`` prints rows, and
 ``--apply`` (batch-write jobs) stores the tables the batch changed and the
 outcomes under OUT_DIR with a commit marker; unchanged tables stay in
-BASE_DIR.  Without ``spark.checkpoint.dir`` in the
+BASE_DIR.  To build on earlier batches, name each one's OUT_DIR with
+``--after``, oldest first.  Without ``spark.checkpoint.dir`` in the
 Spark configuration, pass ``--checkpoint-dir`` naming shared storage.
 """
 
@@ -25,6 +26,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=0)
     parser.add_argument("--apply")
+    parser.add_argument("--after", action="append", default=[])
     parser.add_argument("--checkpoint-dir")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
@@ -36,7 +38,8 @@ def main(argv: list[str] | None = None) -> None:
         result_fn = getattr(writes, f"{args.job}_result", None)
         if result_fn is None:
             parser.error(f"{args.job} is not a batch-write job")
-        writes.run_write(spark, result_fn(spark, args.base_dir), args.apply)
+        writes.run_write(spark, result_fn(spark, [args.base_dir, *args.after]),
+                         args.apply)
         return
     df = catalog.JOBS[args.job](spark, args.base_dir)
     if args.out:

@@ -7,10 +7,12 @@ tables under an output folder (never over the input) with a commit marker.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadrangle.operators import accounts as AC
 from quadrangle.operators import leave as LV
 from quadrangle.operators import notices as NT
+from quadrangle.operators import notifications as N
 from quadrangle.operators import registry as RG
 from quadrangle.operators import sheets as SH
 from quadrangle.operators import validation as VA
@@ -18,8 +20,9 @@ from quadrangle.operators.claims import WriteResult
 from quadrangle.sources.tables import Tables, commit_tables
 
 
-def _t(spark: SparkSession, base_dir: str) -> Tables:
-    return Tables(spark, base_dir)
+def _t(spark: SparkSession, base_dir: str | list[str]) -> Tables:
+    """The stored tables, or a list of their folder and those of earlier batches, oldest first."""
+    return Tables(spark, base_dir) if isinstance(base_dir, str) else Tables(spark, *base_dir)
 
 
 def register_users_result(spark, base_dir) -> WriteResult:
@@ -188,6 +191,14 @@ def send_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
     return send_notifications_result(spark, base_dir).outcomes
 
 
+def mark_read_result(spark: SparkSession, base_dir: str) -> WriteResult:
+    t = _t(spark, base_dir)
+    viewers = NT.normalize_viewers(t.request_log)
+    outcomes = viewers.select("seq", F.when(F.col("role").isNull(), "no_op").otherwise("ok")
+                              .alias("outcome"))
+    return WriteResult(outcomes, {"notifications": N.mark_read(t.notifications, viewers)})
+
+
 def mark_read(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return NT.mark_read(t.request_log, t.notifications)
@@ -227,17 +238,3 @@ def assign_keys_and_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_write(spark: SparkSession, result: WriteResult, out_dir: str) -> None:
     """Store a batch's outcomes and new tables under ``out_dir``."""
     commit_tables(spark, {**result.tables, "outcomes": result.outcomes}, out_dir)
-
-
-def apply_admin_requests_result(spark: SparkSession, base_dir: str,
-                                windows: int = 1) -> WriteResult:
-    from quadrangle import schema
-    from quadrangle.plans import replay
-    t = _t(spark, base_dir)
-    return replay.apply_admin_requests(t.request_log, {n: t[n] for n in schema.RECORD_TABLES},
-                                       windows)
-
-
-def apply_admin_requests(spark: SparkSession, base_dir: str, windows: int = 1) -> DataFrame:
-    """One outcome per request of the whole log, replayed against every table."""
-    return apply_admin_requests_result(spark, base_dir, windows).outcomes

@@ -13,11 +13,20 @@ from pyspark.sql import functions as F
 
 from quadrangle import schema
 
+COMMIT_MARKER = "_COMMITTED"
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whichever file system it lies."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(found) and files.getFileStatus(found).isDirectory()
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One stored table with its declared schema.
 
@@ -32,13 +41,15 @@ class Tables:
     """Lazy accessor: ``Tables(spark, base)["attendance"]`` or ``.attendance``.
 
     ``overlays`` are folders written by later batches (newest last); a table
-    found in one of them replaces the one in ``base_dir``.
+    found in one of them replaces the one in ``base_dir``.  A folder without
+    a commit marker is a batch that stopped between its tables: it is passed
+    over, so either all of a batch's tables are seen or none.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, *overlays: str):
         self.spark = spark
         self.base_dir = base_dir
-        self.overlays = overlays
+        self.overlays = [f for f in overlays if is_folder(spark, f"{f}/{COMMIT_MARKER}")]
 
     def __getitem__(self, name: str) -> DataFrame:
         for folder in reversed(self.overlays):
@@ -68,9 +79,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-COMMIT_MARKER = "_COMMITTED"
-
-
 def commit_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> None:
     """Write a batch's new tables together under ``out_dir``.
 

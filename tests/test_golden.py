@@ -285,28 +285,6 @@ def test_removals(spark, tmp_path, college):
     assert res.tables["students"].count() == 9
 
 
-def test_replay_in_arrival_order_across_routes(spark, tmp_path, college):
-    from quadrangle.jobs import writes as W
-    college["request_log"] = [
-        FX.request(1, "POST /admin/enrollments",
-                   {"student_Id": "N1", "course_Id": "CS101", "semester": 1, "year": 2025}),
-        FX.request(2, "POST /admin/students",
-                   {"student_Id": "N1", "first_name": "Nia", "last_name": "Ode",
-                    "email": "n1@example.org", "phone": "301", "DOB": "2006-02-01", "dept_Id": 1}),
-        FX.request(3, "POST /admin/enrollments",
-                   {"student_Id": "N1", "course_Id": "CS101", "semester": 1, "year": 2025}),
-        FX.request(4, "DELETE /admin/students/:id", path_id="N1"),
-        FX.request(5, "DELETE /admin/enrollments/:id", path_id="11"),
-        FX.request(6, "POST /login", {"username": "niaode", "password": "x"})]
-    base = FX.write(spark, college, str(tmp_path / "t"))
-    exact = W.apply_admin_requests_result(spark, base, windows=6)
-    got = {r.seq: r.outcome for r in exact.outcomes.collect()}
-    assert got == {1: "missing_parent", 2: "ok", 3: "ok", 4: "referenced", 5: "no_op", 6: "ok"}
-    assert exact.tables["students"].where("student_id = 'N1'").count() == 1
-    one_pass = {r.seq: r.outcome for r in W.apply_admin_requests(spark, base).collect()}
-    assert set(one_pass) == set(got)
-
-
 def test_display_date_styles(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 8, 5, 23, 30), D(2024, 8, 5)), (None, None)],
                                "ts timestamp, d date")

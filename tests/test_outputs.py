@@ -104,3 +104,29 @@ def test_batch_output_overlays_input(spark, data_dir, tmp_out):
     assert state.attendance.count() == stored
     assert state.students.count() == Tables(spark, base).students.count()
     assert stored >= Tables(spark, base).attendance.count()
+
+
+def test_batch_builds_on_earlier_one_unless_that_one_stopped(spark, data_dir, tmp_out):
+    from quadrangle.jobs import writes
+    from quadrangle.sources.tables import write_table
+    base, first = f"{data_dir}/sf0.001", f"{tmp_out}/first"
+    before = Tables(spark, base).users.count()
+    registered = writes.register_users_result(spark, base)
+    added = registered.outcomes.where("outcome = 'ok'").count()
+    assert added
+    write_table(registered.tables["users"], f"{first}/users.parquet")  # no marker yet
+    assert Tables(spark, base, first).users.count() == before
+    writes.run_write(spark, registered, first)
+    second = writes.onboard_students_result(spark, [base, first])
+    users = second.tables["users"]
+    onboarded = second.outcomes.where("outcome = 'ok'").count()
+    assert users.count() == before + added + onboarded
+    assert users.select("user_id").distinct().count() == users.count()
+
+
+def test_marked_notifications_can_be_stored(spark, data_dir, tmp_out):
+    from quadrangle.jobs import writes
+    base = f"{data_dir}/sf0.001"
+    writes.run_write(spark, writes.mark_read_result(spark, base), tmp_out)
+    stored = Tables(spark, base, tmp_out).notifications.select("id", "is_read")
+    assert sorted(stored.collect()) == sorted(writes.mark_read(spark, base).collect())

@@ -9,8 +9,8 @@ from quadrangle.jobs import catalog
 
 STREAMING = {"room_subscriptions", "stream_store_notifications", "stream_leave_decisions",
              "stream_route_notifications", "stream_unread_badges"}
-# Jobs that act (write a database table, replay with checkpoints) when called.
-ACTING = {"jdbc_round_trip", "apply_admin_requests"}
+# Jobs that act (write a database table) when called.
+ACTING = {"jdbc_round_trip"}
 
 
 def plan_text(df) -> str:
@@ -42,3 +42,19 @@ def test_month_report_pushes_date_range(spark, data_dir):
     text = plan_text(catalog.JOBS["attendance_monthly"](spark, f"{data_dir}/sf0.001"))
     assert "GreaterThanOrEqual(attd_date,2025-03-01)" in text
     assert "LessThan(attd_date,2025-04-01)" in text
+
+
+@pytest.mark.parametrize("name", ["attendance_overall", "student_course_counts"])
+def test_enrollments_are_counted_on_their_own_exchange(spark, data_dir, name):
+    """Not on the course's: everyone on the largest course would then be one task's work."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        text = plan_text(catalog.JOBS[name](spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.set(setting, before)
+    lines = text.split("== Physical Plan ==")[1].splitlines()
+    final = [at for at, line in enumerate(lines) if "HashAggregate(keys=[student_id" in line
+             and "course_id" in line and "functions=[count(1)]" in line]
+    assert final and "hashpartitioning(student_id" in lines[final[0] + 1]

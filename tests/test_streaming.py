@@ -1,14 +1,18 @@
 """Streams equal a brute-force replay, across micro-batches and restarts."""
 
+import datetime as dt
+import json
 import os
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from quadrangle import schema
 from quadrangle.jobs import writes
 from quadrangle.sources.tables import Tables
-from quadrangle.streaming import notices, rooms
+from quadrangle.streaming import badges, notices, rooms
+from tests.fixtures import golden, write
 
 ROLE_ROOMS = {"student", "faculty", "admin"}
 
@@ -123,25 +127,72 @@ def test_route_notifications_equal_brute_force(spark, sf001, tmp_out):
     assert got == expected
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def replay_badges(t: Tables) -> dict:
+    """Count each open page's notifications one by one, from the stored tables."""
+    joined = {}
+    for connection, room, at in replay_rooms(t.socket_events.toPandas()):
+        joined.setdefault(connection, {})[room] = at
+    by_target = {}
+    for n in t.notifications.toPandas().itertuples(index=False):
+        by_target.setdefault(n.target, []).append(n)
+    depts = {}
+    for table in (t.students, t.faculty):
+        for row in table.where("user_id is not null and dept_id is not null").collect():
+            depts.setdefault(f"user_{row.user_id}", set()).add(row.dept_id)
+    reads = {}
+    for body, at in t.request_log.where("route = 'POST /notifications/mark-read'") \
+            .select("body", "received_at").collect():
+        try:
+            body = json.loads(body)
+        except (TypeError, ValueError):
+            continue
+        if isinstance(body, dict) and body.get("role") and body.get("userId"):
+            reads.setdefault(f"user_{body['userId']}", []).append(pd.Timestamp(at))
+    expected = {}
+    for connection, rooms_of in joined.items():
+        opened = min(rooms_of.values())
+        cleared = [at for room in rooms_of for at in reads.get(room, []) if at >= opened]
+        best = 0
+        for dept in set().union(*(depts.get(room, set()) for room in rooms_of)) | {None}:
+            count = 0
+            for room, at in rooms_of.items():
+                for n in by_target.get(room, []):
+                    stored = (n.created_at < opened and not n.is_read
+                              and (pd.isna(n.dept_id) or n.dept_id == dept))
+                    live = n.created_at >= at
+                    count += (stored or live) and not any(n.created_at <= read for read in cleared)
+            best = max(best, count)
+        expected[connection] = (best, None if not best else str(best) if best <= 9 else "9+")
+    return expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_badges_equal_replay(spark, data_dir, folder, tmp_out):
-    from quadrangle.streaming import badges
     base = f"{data_dir}/{folder}"
-    t = Tables(spark, base)
-    events = badges.badge_events(t.socket_events, t.notifications, t.request_log, t.users,
-                                 t.students, t.faculty).collect()
-    order = {"set": 0, "delivery": 1, "read": 2}
-    expected = {}
-    for e in sorted(events, key=lambda e: (e.connection_id, e.ts, e.seq, order[e.kind])):
-        n = expected.get(e.connection_id, 0)
-        n = e.amount if e.kind == "set" else (n + e.amount if e.kind == "delivery" else 0)
-        expected[e.connection_id] = n
-    out = badges.stream_unread_badges(spark, base, f"{tmp_out}/sink", f"{tmp_out}/ckpt")
-    got = {r.connection_id: (r["count"], r.badge) for r in out.collect()}
-    assert set(got) == set(expected)
-    for conn, n in expected.items():
-        badge = None if n == 0 else (str(n) if n <= 9 else "9+")
-        assert got[conn] == (n, badge), conn
+    expected = replay_badges(Tables(spark, base))
+    assert expected
+    for _ in range(2):  # a second run finds nothing new and counts nothing twice
+        out = badges.stream_unread_badges(spark, base, f"{tmp_out}/sink", f"{tmp_out}/ckpt")
+        assert {r.connection_id: (r["count"], r.badge) for r in out.collect()} == expected
+
+
+def test_join_that_arrives_late_gets_its_notification_once(spark, tmp_out):
+    """Made-up page and notice: the join is dated before the notice but its file comes later."""
+    at = dt.datetime(2025, 1, 6, 9, 0)
+    rows = golden() | {"notifications": [(1, "Title", "Text", "student", None, None, False, at)],
+                       "socket_events": [(1, at, "early", "join_room", "student")]}
+    base = write(spark, rows, f"{tmp_out}/tables")
+
+    def delivered():
+        out = notices.stream_route_notifications(spark, base, f"{tmp_out}/sink", f"{tmp_out}/ckpt")
+        return sorted((r.connection_id, r.id) for r in out.collect())
+
+    assert delivered() == [("early", 1)]
+    late = [(2, at - dt.timedelta(minutes=1), "late", "join_room", "student")]
+    spark.createDataFrame(late, schema.TABLES["socket_events"]).write.mode("append").parquet(
+        f"{base}/socket_events.parquet")
+    assert delivered() == [("early", 1), ("late", 1)]
+    assert delivered() == [("early", 1), ("late", 1)]
 
 
 def test_copy_in_later_micro_batch_is_stored_once(spark, sf001, tmp_out):
