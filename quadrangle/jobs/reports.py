@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrangle.operators import attendance as A
+from quadrangle.operators import leave as LV
 from quadrangle.operators import reports as R
 from quadrangle.plans import dashboards as D
 from quadrangle.sources.tables import Tables
@@ -214,6 +215,15 @@ def attendance_alerts(spark: SparkSession, base_dir: str,
     return A.attendance_alerts(attendance_summary(spark, base_dir, as_of))
 
 
+def absence_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.absence_streaks(Tables(spark, base_dir).attendance)
+
+
+def classes_during_leave(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return LV.classes_during_leave(t.faculty_leave, t.teaches, t.attendance, t.faculty)
+
+
 def write_student_dashboards_json(spark: SparkSession, base_dir: str, out_path: str) -> None:
     """Every student's dashboard record as one JSON line, NULL fields written out."""
     D.write_dashboards_json(student_dashboards(spark, base_dir), out_path)

@@ -2,6 +2,8 @@
 
 Each job returns the outcome per request; ``run_<job>`` also writes the new
 tables under an output folder (never over the input) with a commit marker.
+``base_dir`` is the tables' folder, or a list of it and the output folders of
+earlier batches, oldest first.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quadrangle.operators import accounts as AC
 from quadrangle.operators import leave as LV
+from quadrangle.operators import notice_replay, repair
 from quadrangle.operators import notices as NT
 from quadrangle.operators import notifications as N
 from quadrangle.operators import registry as RG
@@ -20,99 +23,94 @@ from quadrangle.operators.claims import WriteResult
 from quadrangle.sources.tables import Tables, commit_tables
 
 
-def _t(spark: SparkSession, base_dir: str | list[str]) -> Tables:
-    """The stored tables, or a list of their folder and those of earlier batches, oldest first."""
-    return Tables(spark, base_dir) if isinstance(base_dir, str) else Tables(spark, *base_dir)
-
-
 def register_users_result(spark, base_dir) -> WriteResult:
-    t = _t(spark, base_dir)
+    t = Tables(spark, base_dir)
     return AC.register_users(t.request_log, t.users)
 
 
 def onboard_students_result(spark, base_dir) -> WriteResult:
-    t = _t(spark, base_dir)
+    t = Tables(spark, base_dir)
     return AC.onboard_students(t.request_log, t.students, t.users, t.department)
 
 
 def onboard_faculty_result(spark, base_dir) -> WriteResult:
-    t = _t(spark, base_dir)
+    t = Tables(spark, base_dir)
     return AC.onboard_faculty(t.request_log, t.faculty, t.users, t.department)
 
 
 def remove_students_result(spark, base_dir) -> WriteResult:
-    t = _t(spark, base_dir)
+    t = Tables(spark, base_dir)
     return AC.remove_students(t.request_log, t.students, t.enrollments, t.attendance, t.users)
 
 
 def remove_faculty_result(spark, base_dir) -> WriteResult:
-    t = _t(spark, base_dir)
+    t = Tables(spark, base_dir)
     return AC.remove_faculty(t.request_log, t.faculty, t.teaches, t.faculty_leave, t.department,
                              t.users)
 
 
 def add_courses_result(spark, base_dir) -> WriteResult:
-    t = _t(spark, base_dir)
+    t = Tables(spark, base_dir)
     return RG.add_courses(t.request_log, t.courses, t.department)
 
 
 def remove_courses_result(spark, base_dir) -> WriteResult:
-    t = _t(spark, base_dir)
+    t = Tables(spark, base_dir)
     return RG.remove_courses(t.request_log, t.courses, t.enrollments, t.teaches, t.attendance)
 
 
 def add_departments_result(spark, base_dir) -> WriteResult:
-    t = _t(spark, base_dir)
+    t = Tables(spark, base_dir)
     return RG.add_departments(t.request_log, t.department)
 
 
 def remove_departments_result(spark, base_dir) -> WriteResult:
-    t = _t(spark, base_dir)
+    t = Tables(spark, base_dir)
     return RG.remove_departments(t.request_log, t.department, t.faculty, t.students, t.courses)
 
 
 def assign_hods_result(spark, base_dir) -> WriteResult:
-    t = _t(spark, base_dir)
+    t = Tables(spark, base_dir)
     return RG.assign_hods(t.request_log, t.department, t.faculty)
 
 
 def enroll_students_result(spark, base_dir) -> WriteResult:
-    t = _t(spark, base_dir)
+    t = Tables(spark, base_dir)
     return RG.enroll_students(t.request_log, t.enrollments, t.students, t.courses)
 
 
 def remove_enrollments_result(spark, base_dir) -> WriteResult:
-    t = _t(spark, base_dir)
+    t = Tables(spark, base_dir)
     return RG.remove_enrollments(t.request_log, t.enrollments)
 
 
 def assign_teaching_result(spark, base_dir) -> WriteResult:
-    t = _t(spark, base_dir)
+    t = Tables(spark, base_dir)
     return RG.assign_teaching(t.request_log, t.teaches, t.faculty, t.courses)
 
 
 def remove_teaching_result(spark, base_dir) -> WriteResult:
-    t = _t(spark, base_dir)
+    t = Tables(spark, base_dir)
     return RG.remove_teaching(t.request_log, t.teaches)
 
 
 def record_attendance_result(spark, base_dir) -> WriteResult:
-    t = _t(spark, base_dir)
+    t = Tables(spark, base_dir)
     return SH.record_attendance(t.request_log, t.attendance, t.courses, t.students)
 
 
 def apply_leave_result(spark, base_dir) -> WriteResult:
-    t = _t(spark, base_dir)
+    t = Tables(spark, base_dir)
     return LV.apply_leave(t.request_log, t.faculty, t.faculty_leave)
 
 
 def decide_leave_result(spark, base_dir) -> WriteResult:
-    t = _t(spark, base_dir)
+    t = Tables(spark, base_dir)
     return LV.decide_leave(t.request_log, t.faculty_leave, t.faculty, t.notifications)
 
 
 def send_notifications_result(spark, base_dir) -> WriteResult:
-    t = _t(spark, base_dir)
+    t = Tables(spark, base_dir)
     return NT.send_notifications(t.request_log, t.notifications)
 
 
@@ -192,7 +190,7 @@ def send_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mark_read_result(spark: SparkSession, base_dir: str) -> WriteResult:
-    t = _t(spark, base_dir)
+    t = Tables(spark, base_dir)
     viewers = NT.normalize_viewers(t.request_log)
     outcomes = viewers.select("seq", F.when(F.col("role").isNull(), "no_op").otherwise("ok")
                               .alias("outcome"))
@@ -200,38 +198,57 @@ def mark_read_result(spark: SparkSession, base_dir: str) -> WriteResult:
 
 
 def mark_read(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _t(spark, base_dir)
+    t = Tables(spark, base_dir)
     return NT.mark_read(t.request_log, t.notifications)
 
 
+def repair_attendance_result(spark: SparkSession, base_dir: str) -> WriteResult:
+    t = Tables(spark, base_dir)
+    return repair.repair_attendance(t.attendance, t.students, t.courses)
+
+
+def repair_attendance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The marks that stay (those removed are in the result's outcomes)."""
+    return repair_attendance_result(spark, base_dir).tables["attendance"]
+
+
+def replay_notifications_result(spark: SparkSession, base_dir: str) -> WriteResult:
+    t = Tables(spark, base_dir)
+    return notice_replay.replay_notifications(t.request_log, t.notifications, t.faculty_leave, t.faculty)
+
+
+def replay_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
+    return replay_notifications_result(spark, base_dir).outcomes
+
+
 def normalize_viewers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return NT.normalize_viewers(_t(spark, base_dir).request_log)
+    return NT.normalize_viewers(Tables(spark, base_dir).request_log)
 
 
 def lookup_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _t(spark, base_dir)
+    t = Tables(spark, base_dir)
     return AC.lookup_accounts(t.request_log, t.users)
 
 
 def validate_signup_role(spark: SparkSession, base_dir: str) -> DataFrame:
-    return AC.validate_signup_role(_t(spark, base_dir).request_log)
+    return AC.validate_signup_role(Tables(spark, base_dir).request_log)
 
 
 def validate_required(spark: SparkSession, base_dir: str) -> DataFrame:
-    return VA.validate_required(_t(spark, base_dir).request_log)
+    return VA.validate_required(Tables(spark, base_dir).request_log)
 
 
 def validate_leave(spark: SparkSession, base_dir: str) -> DataFrame:
-    return LV.validate_leave(_t(spark, base_dir).request_log)
+    return LV.validate_leave(Tables(spark, base_dir).request_log)
 
 
 def resolve_faculty(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _t(spark, base_dir)
+    t = Tables(spark, base_dir)
     return LV.resolve_faculty(t.request_log, t.faculty)
 
 
 def assign_keys_and_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _t(spark, base_dir)
+    t = Tables(spark, base_dir)
     return LV.assign_keys_and_defaults(t.request_log, t.faculty_leave)
 
 

@@ -12,7 +12,7 @@ the hot first-year course from fanning out row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrangle.functions import columns as C
@@ -253,3 +253,33 @@ def course_day_coverage(attendance: DataFrame, enrollments: DataFrame,
     return out.select("course_id", "attd_date", size.alias("roster_size"), "marks",
                       F.coalesce("marked_students", zero).alias("marked_students"),
                       hit.alias("enrolled_marked"), (size - hit).alias("unmarked"))
+
+
+def absence_streaks(attendance: DataFrame) -> DataFrame:
+    """Students who stopped coming: runs of missed class days per student and course.
+
+    A class day is a day with a mark of the student in the course, attended
+    if any of its marks is present.  ``longest`` is the longest run of days
+    missed in a row (the latest of equally long ones) with its first and last
+    day; ``current`` is the run that ends on the last class day, 0 if that
+    day was attended.  Pairs without a missed day give no row.
+
+    Days of one run have the same number of attended days after them; for the
+    current run that number is 0.  Marks are dealt out once, by student and
+    course, which serves every later step.
+    """
+    pair = ["student_id", "course_id"]
+    marks = attendance.where(F.col("student_id").isNotNull() & F.col("course_id").isNotNull()
+                             & F.col("attd_date").isNotNull())
+    days = (marks.select(*pair, "attd_date", "status").repartition(*pair)
+            .groupBy(*pair, "attd_date").agg(F.bool_or(C.is_present("status")).alias("attended")))
+    later = Window.partitionBy(*pair).orderBy(F.col("attd_date").desc())
+    runs = (days.withColumn("attended_later", F.count_if("attended").over(later))
+            .where(~F.col("attended")).groupBy(*pair, "attended_later")
+            .agg(F.count("*").cast("int").alias("length"), F.max("attd_date").alias("to_date"),
+                 F.min("attd_date").alias("from_date")))
+    return (runs.groupBy(*pair)
+            .agg(F.max(F.struct("length", "to_date", "from_date")).alias("top"),
+                 F.max(F.when(F.col("attended_later") == 0, F.col("length"))).alias("open"))
+            .select(*pair, F.col("top.length").alias("longest"), "top.from_date", "top.to_date",
+                    F.coalesce("open", F.lit(0)).alias("current")))

@@ -43,10 +43,13 @@ class Tables:
     ``overlays`` are folders written by later batches (newest last); a table
     found in one of them replaces the one in ``base_dir``.  A folder without
     a commit marker is a batch that stopped between its tables: it is passed
-    over, so either all of a batch's tables are seen or none.
+    over, so either all of a batch's tables are seen or none.  ``base_dir``
+    may also be a list of the folder and its overlays.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, *overlays: str):
+    def __init__(self, spark: SparkSession, base_dir: str | list[str], *overlays: str):
+        if not isinstance(base_dir, str):
+            base_dir, *overlays = *base_dir, *overlays
         self.spark = spark
         self.base_dir = base_dir
         self.overlays = [f for f in overlays if is_folder(spark, f"{f}/{COMMIT_MARKER}")]

@@ -130,3 +130,44 @@ def test_marked_notifications_can_be_stored(spark, data_dir, tmp_out):
     writes.run_write(spark, writes.mark_read_result(spark, base), tmp_out)
     stored = Tables(spark, base, tmp_out).notifications.select("id", "is_read")
     assert sorted(stored.collect()) == sorted(writes.mark_read(spark, base).collect())
+
+
+def test_repair_keeps_or_quarantines_every_mark_and_is_final(spark, data_dir, tmp_out):
+    from quadrangle.jobs import writes
+    base = f"{data_dir}/odd"
+    writes.run_write(spark, writes.repair_attendance_result(spark, base), tmp_out)
+    repaired, removed = Tables(spark, base, tmp_out).attendance, spark.read.parquet(f"{tmp_out}/outcomes.parquet")
+    assert {r.reason for r in removed.select("reason").distinct().collect()} <= {"missing_parent", "repeated"}
+    assert removed.count() and repaired.count() + removed.count() == Tables(spark, base).attendance.count()
+    again = writes.repair_attendance_result(spark, [base, tmp_out])
+    assert again.outcomes.isEmpty()
+
+
+def test_replayed_notifications_can_be_read_by_feeds_and_later_batches(spark, data_dir, tmp_out):
+    from quadrangle.jobs import notifications, writes
+    base = f"{data_dir}/sf0.001"
+    result = writes.replay_notifications_result(spark, base)
+    writes.run_write(spark, result, tmp_out)
+    stored = Tables(spark, base, tmp_out).notifications
+    assert stored.count() == result.outcomes.count() == stored.select("id").distinct().count()
+    assert stored.count() > Tables(spark, base).notifications.count()
+    unread = stored.where("NOT is_read AND target = 'all' AND dept_id IS NULL").count()
+    counts = notifications.unread_counts(spark, [base, tmp_out]).where("count > 0")
+    assert counts.isEmpty() or counts.agg(F.min("count")).first()[0] >= unread
+
+
+def test_new_leave_rows_get_rising_keys_and_defaults(spark, tmp_out):
+    """Made-up applications: one sent twice, one whose body is no object."""
+    import datetime as dt
+    from quadrangle.jobs import writes
+    from tests import fixtures as FX
+    college = FX.golden()
+    day = dt.date(2024, 8, 1)
+    college["faculty_leave"] = [(40, 1, day, day, "ill", "Approved", None)]
+    first, second = (FX.request(seq, "POST /faculty/apply-leave", {"facultyId": 1}) for seq in (3, 8))
+    college["request_log"] = [second, first, first, FX.request(5, "POST /faculty/apply-leave", raw="[]")]
+    rows = writes.assign_keys_and_defaults(spark, FX.write(spark, college, tmp_out)).orderBy("seq").collect()
+    assert [r.seq for r in rows] == [3, 8]
+    assert 40 < rows[0].leave_id < rows[1].leave_id
+    assert {r.status for r in rows} == {"Pending"}
+    assert [r.applied_on for r in rows] == [first[1], second[1]]
