@@ -20,7 +20,7 @@ from quadrangle.operators import registry as RG
 from quadrangle.operators import sheets as SH
 from quadrangle.operators import validation as VA
 from quadrangle.operators.claims import WriteResult
-from quadrangle.sources.tables import Tables, commit_tables
+from quadrangle.sources.tables import ADDED, Tables, commit_tables
 
 
 def register_users_result(spark, base_dir) -> WriteResult:
@@ -253,5 +253,7 @@ def assign_keys_and_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_write(spark: SparkSession, result: WriteResult, out_dir: str) -> None:
-    """Store a batch's outcomes and new tables under ``out_dir``."""
-    commit_tables(spark, {**result.tables, "outcomes": result.outcomes}, out_dir)
+    """Store a batch's outcomes and changed tables under ``out_dir``; where only rows were added, just these."""
+    tables = {name: table for name, table in result.tables.items() if name not in result.added}
+    added = {name + ADDED: rows for name, rows in result.added.items()}
+    commit_tables(spark, {**tables, **added, "outcomes": result.outcomes}, out_dir)

@@ -61,9 +61,20 @@ def new_keys(seq: str | Column, table: DataFrame, key: str) -> Column:
 
 @dataclass
 class WriteResult:
-    """Outcome per request plus the tables as they stand after the batch."""
+    """Outcome per request plus the tables as they stand after the batch.
+
+    ``added`` holds the new rows of those tables that only gained some; for
+    these, nothing else has to be stored.
+    """
     outcomes: DataFrame
-    tables: dict
+    tables: dict[str, DataFrame]
+    added: dict[str, DataFrame] = field(default_factory=dict)
+
+
+def appended(outcomes: DataFrame, **tables: tuple[DataFrame, DataFrame]) -> WriteResult:
+    """The result of a batch that only adds rows: each table as stored, and its new rows."""
+    return WriteResult(outcomes, {name: stored.unionByName(new) for name, (stored, new) in tables.items()},
+                       {name: new for name, (_, new) in tables.items()})
 
 
 @dataclass

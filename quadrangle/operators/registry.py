@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrangle.functions.json_fields import field
-from quadrangle.operators.claims import (WriteResult, exists_in, first_claims, new_keys, outcome,
+from quadrangle.operators.claims import (WriteResult, appended, exists_in, first_claims, new_keys, outcome,
                                          removal_outcomes)
 from quadrangle.sources import requests as RQ
 
@@ -46,8 +46,7 @@ def add_courses(request_log: DataFrame, courses: DataFrame, department: DataFram
     decided = _decide(reqs, ["course_id"])
     new = decided.where(F.col("outcome") == "ok").select("course_id", "course_name", "credits",
                                                          "dept_id")
-    return WriteResult(decided.select("seq", "outcome", "course_id"),
-                       {"courses": courses.unionByName(new)})
+    return appended(decided.select("seq", "outcome", "course_id"), courses=(courses, new))
 
 
 def remove_courses(request_log: DataFrame, courses: DataFrame, enrollments: DataFrame,
@@ -74,8 +73,7 @@ def add_departments(request_log: DataFrame, department: DataFrame) -> WriteResul
     new = decided.where(F.col("outcome") == "ok").select(
         new_keys("seq", department, "dept_id").alias("dept_id"),
         F.col("_name").alias("dept_name"), F.lit(None).cast("bigint").alias("hod_id"))
-    return WriteResult(decided.select("seq", "outcome", "dept_name"),
-                       {"department": department.unionByName(new)})
+    return appended(decided.select("seq", "outcome", "dept_name"), department=(department, new))
 
 
 def remove_departments(request_log: DataFrame, department: DataFrame, faculty: DataFrame,
@@ -150,7 +148,7 @@ def enroll_students(request_log: DataFrame, enrollments: DataFrame, students: Da
                          F.when(ok, F.col("_year")).try_cast("int").alias("year"))
     new = out.where(ok).select(new_keys("seq", enrollments, "enroll_id").alias("enroll_id"),
                                "student_id", "course_id", "semester", "year")
-    return WriteResult(out, {"enrollments": enrollments.unionByName(new)})
+    return appended(out, enrollments=(enrollments, new))
 
 
 def remove_enrollments(request_log: DataFrame, enrollments: DataFrame) -> WriteResult:
@@ -199,7 +197,7 @@ def assign_teaching(request_log: DataFrame, teaches: DataFrame, faculty: DataFra
                          F.when(ok, F.col("_year")).try_cast("int").alias("year"))
     new = out.where(ok).select(new_keys("seq", teaches, "teach_id").alias("teach_id"),
                                "faculty_id", "course_id", "semester", "year", "section")
-    return WriteResult(out, {"teaches": teaches.unionByName(new)})
+    return appended(out, teaches=(teaches, new))
 
 
 def remove_teaching(request_log: DataFrame, teaches: DataFrame) -> WriteResult:

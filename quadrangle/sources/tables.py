@@ -7,6 +7,9 @@ silently changing types.  Column pruning and filters reach the scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,10 @@ from quadrangle import schema
 COMMIT_MARKER = "_COMMITTED"
 
 
+#: A batch that only adds rows to a table stores these alone, under the table's name with this ending.
+ADDED = ".added"
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -34,14 +41,25 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     loader writes it) also carries its partition columns, so filters on them
     prune whole folders.
     """
-    return spark.read.schema(schema.TABLES[name]).parquet(table_path(base_dir, name))
+    return spark.read.schema(schema.TABLES[name.removesuffix(ADDED)]).parquet(table_path(base_dir, name))
+
+
+def find_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:
+    """As ``read_table``, or None where the folder doesn't hold the table."""
+    try:
+        return read_table(spark, base_dir, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return None
 
 
 class Tables:
     """Lazy accessor: ``Tables(spark, base)["attendance"]`` or ``.attendance``.
 
     ``overlays`` are folders written by later batches (newest last); a table
-    found in one of them replaces the one in ``base_dir``.  A folder without
+    found in one of them replaces the older one, and rows that it adds to a
+    table join those stored before.  A folder without
     a commit marker is a batch that stopped between its tables: it is passed
     over, so either all of a batch's tables are seen or none.  ``base_dir``
     may also be a list of the folder and its overlays.
@@ -55,13 +73,19 @@ class Tables:
         self.overlays = [f for f in overlays if is_folder(spark, f"{f}/{COMMIT_MARKER}")]
 
     def __getitem__(self, name: str) -> DataFrame:
+        added: list[DataFrame] = []
+        whole = None
         for folder in reversed(self.overlays):
-            try:
-                return read_table(self.spark, folder, name)
-            except AnalysisException as error:
-                if error.getCondition() != "PATH_NOT_FOUND":
-                    raise
-        return read_table(self.spark, self.base_dir, name)
+            whole = find_table(self.spark, folder, name)
+            if whole is not None:
+                break
+            rows = find_table(self.spark, folder, name + ADDED)
+            added += [rows] if rows is not None else []
+        if whole is None:
+            whole = read_table(self.spark, self.base_dir, name)
+        # Partition columns stay only if every part has them.
+        columns = [c for c in whole.columns if all(c in rows.columns for rows in added)]
+        return reduce(DataFrame.union, (rows.select(*columns) for rows in added), whole.select(*columns))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schema.TABLES:
@@ -93,10 +117,15 @@ def commit_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: st
     """
     for name, df in tables.items():
         partition_by = None
-        if name == "attendance":
+        if name.removesuffix(ADDED) == "attendance":
             df = df.withColumn("year", F.year("attd_date")).withColumn("month",
                                                                       F.month("attd_date"))
             partition_by = ["year", "month"]
         write_table(df, table_path(out_dir, name), partition_by)
+    mark_committed(spark, tables, out_dir)
+
+
+def mark_committed(spark: SparkSession, tables: Iterable[str], out_dir: str) -> None:
+    """From now on, readers of ``out_dir`` see its tables."""
     (spark.createDataFrame([(",".join(sorted(tables)),)], "tables string")
      .coalesce(1).write.mode("overwrite").text(f"{out_dir}/{COMMIT_MARKER}"))

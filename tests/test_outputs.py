@@ -101,6 +101,8 @@ def test_batch_output_overlays_input(spark, data_dir, tmp_out):
     writes.run_write(spark, result, f"{tmp_out}/next")
     state = Tables(spark, base, f"{tmp_out}/next")
     stored = result.tables["attendance"].count()
+    added = spark.read.parquet(f"{tmp_out}/next/attendance.added.parquet").count()
+    assert 0 < added == stored - Tables(spark, base).attendance.count()  # old marks aren't written again
     assert state.attendance.count() == stored
     assert state.students.count() == Tables(spark, base).students.count()
     assert stored >= Tables(spark, base).attendance.count()
@@ -171,3 +173,36 @@ def test_new_leave_rows_get_rising_keys_and_defaults(spark, tmp_out):
     assert 40 < rows[0].leave_id < rows[1].leave_id
     assert {r.status for r in rows} == {"Pending"}
     assert [r.applied_on for r in rows] == [first[1], second[1]]
+
+
+def test_batches_of_sheets_add_up_on_partitioned_and_plain_tables(spark, tmp_out):
+    """Made-up sheets: each batch sees the marks of the earlier one, whatever the layout."""
+    from quadrangle.jobs import writes
+    from tests import fixtures as FX
+
+    def sheets(seq: int, *days: str) -> list[tuple]:
+        return [FX.request(seq + n, "POST /faculty/attendance", {
+            "courseId": "CS101", "date": day, "attendance": [{"studentId": "S001", "status": "P"}]})
+            for n, day in enumerate(days)]
+
+    for layout in ("plain", "partitioned"):
+        college, base = FX.golden(), f"{tmp_out}/{layout}"
+        college["request_log"] = sheets(1, "2024-09-02", "2024-09-03")
+        FX.write(spark, college, base)
+        if layout == "partitioned":
+            quality.run_load_tables(spark, base, f"{base}/loaded")
+            base = f"{base}/loaded/tables"
+            spark.createDataFrame(college["request_log"], "seq long, received_at timestamp, route string, "
+                                  "path_id string, body string").write.parquet(f"{base}/request_log.parquet")
+        writes.run_write(spark, writes.record_attendance_result(spark, base), f"{tmp_out}/{layout}-1")
+        later = f"{tmp_out}/{layout}-log"
+        FX.write(spark, {"request_log": sheets(5, "2024-09-03", "2024-09-04")}, later)
+        (spark.createDataFrame([("request_log",)], "tables string").write.text(f"{later}/_COMMITTED"))
+        state = [base, f"{tmp_out}/{layout}-1", later]
+        second = writes.record_attendance_result(spark, state)
+        assert [r.outcome for r in second.outcomes.orderBy("seq").collect()] == ["duplicate", "ok"]
+        writes.run_write(spark, second, f"{tmp_out}/{layout}-2")
+        marks = Tables(spark, [*state, f"{tmp_out}/{layout}-2"]).attendance
+        assert marks.count() == 13 and marks.select("attd_id").distinct().count() == 13
+        september = reports.attendance_monthly(spark, [*state, f"{tmp_out}/{layout}-2"], "2024-09-15")
+        assert [(r.student_id, r.total_days) for r in september.collect()] == [("S001", 3)]

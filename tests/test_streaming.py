@@ -93,6 +93,10 @@ def test_store_notifications_match_batch_and_survive_restart(spark, sf001, tmp_o
     assert ids == first
     high = Tables(spark, sf001).notifications.agg(F.max("id")).first()[0]
     assert rerun.where(F.col("id") <= high).count() == 0
+    # Feeds and counts see the streamed notifications after those stored before.
+    before = Tables(spark, sf001).notifications
+    assert Tables(spark, sf001, sink).notifications.count() == before.count() + first
+    assert Tables(spark, sf001, sink).notifications.columns == before.columns
 
 
 def test_leave_decision_stream_matches_batch(spark, sf001, tmp_out):
@@ -100,6 +104,8 @@ def test_leave_decision_stream_matches_batch(spark, sf001, tmp_out):
     batch = (writes.decide_leave(spark, sf001).where("title is not null")
              .select("seq", "leave_id", "title", "message", "target"))
     assert sorted(got.collect()) == sorted(batch.collect())
+    stored = Tables(spark, sf001, f"{tmp_out}/sink").notifications
+    assert stored.count() == Tables(spark, sf001).notifications.count() + got.count()
 
 
 def test_route_notifications_equal_brute_force(spark, sf001, tmp_out):
