@@ -5,14 +5,15 @@ from __future__ import annotations
 import inspect
 
 from quadrangle.jobs import notifications, quality, reports, sources, writes
-from quadrangle.streaming import badges, notices, rooms
+from quadrangle.streaming import badges, drops, notices, rooms
 
 _MODULES = (reports, notifications, quality, writes, sources)
 
 #: Each runs its stream over everything available and returns the result.
 STREAMS = {stream.__name__: stream for stream in (
     rooms.room_subscriptions, notices.stream_store_notifications, notices.stream_leave_decisions,
-    notices.stream_route_notifications, badges.stream_unread_badges)}
+    notices.stream_route_notifications, badges.stream_unread_badges,
+    drops.stream_attendance_drops)}
 
 
 def _collect() -> dict:

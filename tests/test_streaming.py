@@ -99,6 +99,31 @@ def test_store_notifications_match_batch_and_survive_restart(spark, sf001, tmp_o
     assert Tables(spark, sf001, sink).notifications.columns == before.columns
 
 
+def test_attendance_drops_over_part_files_and_restart(spark, tmp_out):
+    """Made-up sheets in two part files, read one at a time; the second one repeats a class day."""
+    from quadrangle.streaming import drops
+    from tests import fixtures as FX
+
+    def sheet(seq, day, *marks):
+        return FX.request(seq, "POST /faculty/attendance", {"courseId": "CS101", "date": day, "attendance": [
+            {"studentId": student, "status": status} for student, status in marks]})
+
+    FX.write(spark, FX.golden(), f"{tmp_out}/src")
+    log = Tables(spark, f"{tmp_out}/src").request_log
+    parts = [[sheet(1, "2024-09-02", ("S001", "P"), ("S002", "P"), ("S003", "A")),
+              sheet(2, "2024-09-03", ("S002", "A"), ("S003", "P"))],
+             [sheet(3, "2024-09-03", ("S002", "A")), sheet(4, "2024-09-04", ("S002", "P"), ("S003", "A")),
+              sheet(4, "2024-09-04", ("S002", "P"), ("S003", "A"))]]
+    found = []
+    for part in parts:
+        spark.createDataFrame(part, log.schema).coalesce(1).write.mode("append").parquet(
+            f"{tmp_out}/src/request_log.parquet")
+        got = drops.stream_attendance_drops(spark, f"{tmp_out}/src", f"{tmp_out}/sink", f"{tmp_out}/ckpt", 1)
+        found.append(sorted(tuple(r) for r in got.collect()))
+    # S002 had one mark, present; S001 starts red, S003 has no mark in the course before.
+    assert found == [[(2, "S002", "CS101", "green", "red", 66.67)]] * 2
+
+
 def test_leave_decision_stream_matches_batch(spark, sf001, tmp_out):
     got = notices.stream_leave_decisions(spark, sf001, f"{tmp_out}/sink", f"{tmp_out}/ckpt")
     batch = (writes.decide_leave(spark, sf001).where("title is not null")
