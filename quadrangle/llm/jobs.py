@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quadrangle.llm import (curriculum, decontaminate, near_dedup, passages, quality_rules, sharding,
-                            token_counts, token_files, url_filter)
+from quadrangle.llm import (alignment, curriculum, decontaminate, lines, near_dedup, passages, quality_rules,
+                            ranked_search, sharding, token_counts, token_files, url_filter)
 from quadrangle.llm.url_filter import UrlRule
 from quadrangle.session import scratch_path
 
@@ -121,3 +121,19 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document repeats earlier ones, with a digest of what is kept."""
     return passages.remove_repeated(read(spark, base_dir, "documents"), digest=True)
+
+
+def search_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that come closest to each benchmark item."""
+    return ranked_search.best_documents(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+
+
+def drop_common_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many lines of every document stand in ten or more, with a digest of the other lines."""
+    return lines.drop_common_lines(read(spark, base_dir, "documents"), digest=True)
+
+
+def align_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How a byte-level tokenizer's tokens lie to those of a piece tokenizer, for every document."""
+    return alignment.align_tokens(read(spark, base_dir, "documents"), tokenizer("byte_bpe_50k.json"),
+                                  tokenizer("piece_bpe_32k.model"))

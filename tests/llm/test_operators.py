@@ -1,16 +1,19 @@
 """Operators against brute force and round trips on small rows that each test makes up."""
 
 import hashlib
+import math
 import random
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from quadrangle.llm import (chat, curriculum, decontaminate, jobs, near_dedup, passages, quality_rules,
-                            sharding, token_counts, token_files, url_filter)
+from quadrangle.llm import (alignment, chat, curriculum, decontaminate, jobs, lines, near_dedup, passages,
+                            quality_rules, ranked_search, sharding, token_counts, token_files, url_filter)
 from quadrangle.llm.components import components
 from quadrangle.llm.wavelet import WaveletMatrix
 
@@ -111,6 +114,98 @@ def test_benchmark_windows_are_found_in_one_or_many_passes(spark, documents, tex
         assert rows(found, "doc_id", "n_words", n_hit, "items") == expected
 
 
+def best_by_scoring_all(texts: dict, items: list, best: int) -> list:
+    def terms(text):
+        plain = "".join(c.lower() if c.isascii() else c for c in text or "")
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", plain)
+
+    counts = {i: Counter(terms(text)) for i, text in texts.items() if terms(text)}
+    n_documents, n_terms = len(counts), sum(map(Counter.total, counts.values()))
+    holders = Counter(term for own in counts.values() for term in own)
+    found = []
+    for item in dict.fromkeys(name for name, _ in items):
+        wanted = {term for name, text in items if name == item for term in terms(text)}
+        scores = []
+        for i, own in counts.items():
+            spread = 10 + 90 * own.total() * n_documents // n_terms
+            score = sum(math.floor(1000 * math.log((2 * n_documents + 2) / (2 * holders[term] + 1)))
+                        * (1_000_000_000 * own[term] // (1000 * own[term] + 8 * spread)) for term in wanted & own.keys())
+            scores += [(-score, i)] * (score > 0)
+        found += [(item, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:best], 1)]
+    return found
+
+
+@pytest.mark.parametrize("first_bucket, cells, bytes_per_pass", [(4096, 4_000_000, 1_000_000), (3, 900, 60)])
+def test_ranked_search_matches_scoring_every_document(spark, documents, texts, monkeypatch, first_bucket, cells,
+                                                      bytes_per_pass):
+    monkeypatch.setattr(ranked_search, "FIRST_BUCKET", first_bucket)
+    monkeypatch.setattr(ranked_search, "BUCKET_CELLS", cells)
+    source = next(text for text in texts.values() if text and len(text.split()) > 100)
+    items = [("a", source[40:240]), ("b", "ONE, two! long"), ("c", None), ("d", "..."), ("e", "w1 w2 w3 w1 same"),
+             ("a", "w7"), ("f", "absent"), (None, "edited"), ("g", source)]
+    found = ranked_search.best_documents(documents, spark.createDataFrame(items, "item_id string, text string"), 4,
+                                         bytes_per_pass)
+    assert Counter(map(tuple, found.collect())) == Counter(best_by_scoring_all(texts, items, 4))
+
+
+def test_common_lines_are_dropped_everywhere(spark):
+    # Made-up pages: a menu in different spellings, a line repeated in one page only, and odd texts.
+    texts = {i: f"{' Home | About' if i % 2 else 'HOME | about'}\r\nOwn line {i}\n\n" for i in range(5)}
+    texts |= {5: "rare\n" * 9 + "home | about", 6: None, 7: "", 8: " \n\t\n", 9: "Émile", 10: "émile", 11: "rare"}
+    keys = {i: [line.strip(" \t\n\v\f\r").replace("É", "\0").lower().replace("\0", "É")
+                for line in (text or "").split("\n")] for i, text in texts.items()}
+    expected = {}
+    for i, text in texts.items():
+        kept = [line for line, key in zip((text or "").split("\n"), keys[i])
+                if not key or sum(key in own for own in keys.values()) < 3]
+        expected[i] = len(keys[i]), len(keys[i]) - len(kept), "\n".join(kept)
+    assert expected[5] == (10, 1, "\n".join(["rare"] * 9)) and expected[0][1] == 1
+    # The extra column's name clashes with one that the operator uses.
+    documents = spark.createDataFrame([(i, text, "x") for i, text in texts.items()], "doc_id long, text string, common string")
+    assert rows(lines.drop_common_lines(documents, 3), "doc_id", "n_lines", "n_dropped", "kept") == expected
+    digests = rows(lines.drop_common_lines(documents, 3, digest=True), "doc_id", "kept_sha256")
+    assert digests == {i: (hashlib.sha256(kept.encode()).hexdigest(),) for i, (_, _, kept) in expected.items()}
+
+
+def aligned_pair_by_pair(texts: dict, path_a: str, path_b: str) -> dict:
+    tokenizer, model = Tokenizer.from_file(path_a), token_counts.load(path_b)
+    tokenizer.encode_special_tokens = True
+    pieces = alignment.load(path_a).pieces, alignment.load(path_b).pieces
+    found, counts = {}, Counter()
+    for i, text in texts.items():
+        ids = tokenizer.encode(f" {text}").ids, model.encode(text or "")
+        spelled = all(b"".join(known[x] for x in own) == f" {text}".encode() for known, own in zip(pieces, ids))
+        sides = []
+        for known, own in zip(pieces, ids if text and spelled else ([], [])):
+            ends = np.cumsum([0] + [len(known[x]) for x in own]).tolist()
+            sides.append(list(zip(own, ends, ends[1:])))
+        links = [(a, b) for a, start, end in sides[0] for b, first, last in sides[1] if start < last and first < end]
+        groups, start = [], 0
+        for cut in sorted({end for *_, end in sides[0]} & {end for *_, end in sides[1]}):
+            groups.append("|".join(",".join(str(x) for x, _, end in side if start < end <= cut) for side in sides))
+            start = cut
+        found[i] = *map(len, sides), len(groups), links, ";".join(groups)
+        counts.update(links)
+    best = {b: max(n for (_, other), n in counts.items() if other == b) for _, b in counts}
+    return {i: (n_a, n_b, n_groups, len(links), sum(counts[link] == best[link[1]] for link in links),
+                sum(counts[link] for link in links), hashlib.sha256(groups.encode()).hexdigest() if groups else "")
+            for i, (n_a, n_b, n_groups, links, groups) in found.items()}
+
+
+@pytest.mark.parametrize("sent_pairs", [1_000_000, 20])
+def test_aligned_tokens_match_pair_by_pair_comparison(spark, sent_pairs):
+    draw = random.Random(9)
+    alphabet = [*"ab'S1.\n\t  \u00a0\u3000é漢<|>\x00\x1c🙂", "<|endoftext|>", "</s>", " the", " don't", " Internationale", "\u2581"]
+    texts = dict(enumerate(["".join(draw.choices(alphabet, k=draw.randint(1, 40))) for _ in range(150)]))
+    texts |= {200: None, 201: "", 202: " ", 203: "the " * 300, 204: "a\u2581b", 205: "<0x41>", 206: "the the"}
+    path_a, path_b = jobs.tokenizer("byte_bpe_50k.json"), jobs.tokenizer("piece_bpe_32k.model")
+    documents = spark.createDataFrame([(i, text, 1) for i, text in texts.items()], "doc_id long, text string, row int")
+    found = alignment.align_tokens(documents.repartition(3), path_a, path_b, sent_pairs)
+    expected = aligned_pair_by_pair(texts, path_a, path_b)
+    assert expected[204][0] == 0 < expected[205][0]
+    assert rows(found, "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256") == expected
+
+
 def test_token_files_hold_the_ids_of_whole_texts(spark, documents, texts, tmp_out):
     path = jobs.tokenizer("word_bpe_49k.json")
     token_files.write_shards(documents, [F.col("doc_id")], path, 1, f"{tmp_out}/ids", shard_tokens=500)
@@ -236,5 +331,8 @@ def test_empty_tables(spark, nothing, tmp_out):
                   token_files.read_documents(spark, f"{tmp_out}/ids"),
                   token_counts.count_tokens(nothing, jobs.tokenizer("piece_bpe_32k.model"), f"{tmp_out}/cache"),
                   jobs.place_in_mix(nothing, jobs.word_count()), sharding.assign_shards(nothing, "doc_id", 4),
-                  quality_rules.judge(nothing, [], ["doc_id"])):
+                  quality_rules.judge(nothing, [], ["doc_id"]), lines.drop_common_lines(nothing),
+                  ranked_search.best_documents(nothing, benchmark),
+                  alignment.align_tokens(nothing, jobs.tokenizer("byte_bpe_50k.json"),
+                                         jobs.tokenizer("piece_bpe_32k.model"))):
         assert found.count() == 0
