@@ -37,7 +37,7 @@ BUCKET_CELLS = 4_000_000
 #: Terms of an item, the rarest ones, that bound a document's score before it is computed.
 FOCUS_TERMS = 8
 
-#: The longest vectors, searched first to learn which scores are worth looking for.
+#: About so many of the longest vectors are searched first, to learn which scores are worth looking for.
 FIRST_BUCKET = 4096
 
 #: Bounds are computed in doubles and raised by this share, so that rounding never loses a document.
@@ -152,6 +152,12 @@ def search_vectors(vectors: DataFrame, items: Items, least: list[int], best: int
     return vectors.select("doc_id", "length", "terms", "impacts").mapInArrow(run, "at long, doc_id long, score long")
 
 
+def ranked(found: DataFrame, item: str, best: int) -> DataFrame:
+    """The ``best`` rows of each item with their ``rank``."""
+    order = Window.partitionBy(item).orderBy(F.desc("score"), "doc_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+
+
 def search_part(documents: DataFrame, part: list[tuple], best: int, item_type: str) -> DataFrame | None:
     spark = documents.sparkSession
     items = Items(part)
@@ -170,10 +176,11 @@ def search_part(documents: DataFrame, part: list[tuple], best: int, item_type: s
      .write.parquet(f"{folder}/vectors"))
     vectors = spark.read.parquet(f"{folder}/vectors")
     wanted = [1] * len(items.items)
-    first = search_vectors(vectors.orderBy(F.desc("length")).limit(FIRST_BUCKET), items, wanted, best)
-    for at, n, lowest in first.groupBy("at").agg(F.count("*"), F.min("score")).collect():
-        if n >= best:
-            wanted[at] = lowest
+    # About so many rows, or more of equal length; they stay spread over tasks.
+    length = vectors.agg(F.percentile_approx("length", F.lit(max(0.0, 1 - FIRST_BUCKET / n_documents)))).first()[0]
+    first = search_vectors(vectors.where(F.col("length") >= length), items, wanted, best)
+    for at, lowest in ranked(first, "at", best).where(F.col("rank") == best).select("at", "score").collect():
+        wanted[at] = lowest
     shortest = min(least / math.sqrt(len(own)) for least, (_, own) in zip(wanted, items.items))
     found = search_vectors(vectors.where(F.col("length") >= shortest * (1 - ROUNDING)), items, wanted, best)
     names = spark.createDataFrame([(at, item) for at, (item, _) in enumerate(items.items)],
@@ -202,6 +209,4 @@ def best_documents(documents: DataFrame, queries: DataFrame, best: int = BEST,
     for part in benchmark_parts(merged, bytes_per_pass):
         more = search_part(documents, part, best, item_type)
         found = found if more is None else found.unionByName(more)
-    order = Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
-            .select("item_id", "rank", "doc_id", "score"))
+    return ranked(found, "item_id", best).select("item_id", "rank", "doc_id", "score")
