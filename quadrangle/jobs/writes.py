@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quadrangle.operators import accounts as AC
 from quadrangle.operators import leave as LV
-from quadrangle.operators import notice_replay, repair
+from quadrangle.operators import log_replay, notice_replay, repair
 from quadrangle.operators import notices as NT
 from quadrangle.operators import notifications as N
 from quadrangle.operators import registry as RG
@@ -221,6 +221,15 @@ def replay_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
     return replay_notifications_result(spark, base_dir).outcomes
 
 
+def admin_replay_outcomes_result(spark: SparkSession, base_dir: str) -> WriteResult:
+    return log_replay.replay_log(Tables(spark, base_dir))
+
+
+def admin_replay_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcome of every request when the whole log is applied in order, across routes."""
+    return admin_replay_outcomes_result(spark, base_dir).outcomes
+
+
 def normalize_viewers(spark: SparkSession, base_dir: str) -> DataFrame:
     return NT.normalize_viewers(Tables(spark, base_dir).request_log)
 

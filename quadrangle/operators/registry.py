@@ -7,7 +7,7 @@ table is the old one plus accepted rows, or minus removed rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrangle.functions.json_fields import field
@@ -23,13 +23,14 @@ def _decide(reqs: DataFrame, keys: list[str]) -> DataFrame:
                            .when(F.col("is_first"), F.lit("ok")).otherwise(F.lit("duplicate")))
 
 
-def add_courses(request_log: DataFrame, courses: DataFrame, department: DataFrame) -> WriteResult:
+def course_requests(request_log: DataFrame) -> DataFrame:
+    """New courses with parsed fields; ``_pre`` is what refuses one whatever is stored, or empty."""
     reqs = RQ.with_body(RQ.distinct_requests(request_log, RQ.ROUTE_ADD_COURSE))
     v = F.col("v")
     cid, name, credits, dept = (field(v, "course_Id"), field(v, "course_name"),
                                 field(v, "credits"), field(v, "dept_Id"))
     dept_given = ~dept.is_null
-    reqs = reqs.select(
+    return reqs.select(
         "seq", cid.as_text.alias("course_id"), name.as_text.alias("course_name"),
         credits.whole_number.try_cast("int").alias("credits"),
         dept.whole_number.alias("dept_id"), dept_given.alias("_dept_given"),
@@ -38,7 +39,10 @@ def add_courses(request_log: DataFrame, courses: DataFrame, department: DataFram
                 (cid.text_length_over(10) | name.text_length_over(100)
                  | (~credits.is_null & ~credits.is_whole_number), "invalid_value"),
                 default="").alias("_pre"))
-    reqs = exists_in(reqs, "dept_id", F.col("dept_id"), department, "_dept_ok")
+
+
+def add_courses(request_log: DataFrame, courses: DataFrame, department: DataFrame) -> WriteResult:
+    reqs = exists_in(course_requests(request_log), "dept_id", F.col("dept_id"), department, "_dept_ok")
     reqs = reqs.withColumn("_pre", F.when((F.col("_pre") == "") & F.col("_dept_given")
                                           & ~F.col("_dept_ok"), F.lit("missing_parent"))
                            .otherwise(F.col("_pre")))
@@ -61,18 +65,26 @@ def remove_courses(request_log: DataFrame, courses: DataFrame, enrollments: Data
                        {"courses": courses.join(gone, "course_id", "left_anti")})
 
 
-def add_departments(request_log: DataFrame, department: DataFrame) -> WriteResult:
-    """New departments by name; repeated names are fine and no head is set."""
+def department_requests(request_log: DataFrame) -> DataFrame:
+    """New departments with their outcome, which nothing stored can change."""
     reqs = RQ.with_body(RQ.distinct_requests(request_log, RQ.ROUTE_ADD_DEPARTMENT))
     name = field(F.col("v"), "dept_name")
-    decided = reqs.select(
+    return reqs.select(
         "seq",
         outcome((~F.col("body_is_object"), "invalid_value"), (name.falsy, "missing_field"),
                 (name.text_length_over(100), "invalid_value")).alias("outcome"),
         name.text_only.alias("dept_name"), name.as_text.alias("_name"))
-    new = decided.where(F.col("outcome") == "ok").select(
-        new_keys("seq", department, "dept_id").alias("dept_id"),
-        F.col("_name").alias("dept_name"), F.lit(None).cast("bigint").alias("hod_id"))
+
+
+def founded_departments(accepted: DataFrame, dept_id: Column) -> DataFrame:
+    return accepted.select(dept_id.alias("dept_id"), F.col("_name").alias("dept_name"),
+                           F.lit(None).cast("bigint").alias("hod_id"))
+
+
+def add_departments(request_log: DataFrame, department: DataFrame) -> WriteResult:
+    """New departments by name; repeated names are fine and no head is set."""
+    decided = department_requests(request_log)
+    new = founded_departments(decided.where(F.col("outcome") == "ok"), new_keys("seq", department, "dept_id"))
     return appended(decided.select("seq", "outcome", "dept_name"), department=(department, new))
 
 
@@ -88,49 +100,60 @@ def remove_departments(request_log: DataFrame, department: DataFrame, faculty: D
                        {"department": department.join(gone, "dept_id", "left_anti")})
 
 
-def assign_hods(request_log: DataFrame, department: DataFrame, faculty: DataFrame) -> WriteResult:
-    """Set or clear department heads; the latest applying request per department wins.
-
-    A missing, null, empty or zero head clears it.  The head may belong to
-    another department.  ``max_by`` keeps a clear (a NULL head) where
-    ``coalesce`` would lose it.
-    """
+def head_requests(request_log: DataFrame) -> DataFrame:
+    """Changes of department heads: ``_clear`` empties the place, which an empty or zero head means."""
     reqs = RQ.with_body(RQ.distinct_requests(request_log, RQ.ROUTE_SET_HOD))
     hod = field(F.col("v"), "hod_Id")
     clears = hod.is_null | hod.is_empty_text | hod.is_zero | F.coalesce(hod.whole_number == 0,
                                                                         F.lit(False))
-    reqs = reqs.select("seq", RQ.path_whole_number().alias("dept_id"), "body_is_object",
-                       clears.alias("_clear"),
-                       F.when(~clears, hod.whole_number).alias("hod_id"))
-    reqs = exists_in(reqs, "dept_id", F.col("dept_id"), department, "_dept_ok")
+    return reqs.select("seq", RQ.path_whole_number().alias("dept_id"), "body_is_object",
+                       clears.alias("_clear"), F.when(~clears, hod.whole_number).alias("hod_id"))
+
+
+def with_heads(department: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Departments headed as the latest of the accepted requests for each says.
+
+    ``max_by`` keeps a clear (a NULL head) where ``coalesce`` would lose it.
+    """
+    latest = accepted.groupBy("dept_id").agg(F.max_by(F.struct("hod_id"), "seq").alias("_new"))
+    return (department.join(latest, "dept_id", "left")
+            .select("dept_id", "dept_name", F.when(F.col("_new").isNotNull(), F.col("_new.hod_id"))
+                    .otherwise(F.col("hod_id")).alias("hod_id")))
+
+
+def assign_hods(request_log: DataFrame, department: DataFrame, faculty: DataFrame) -> WriteResult:
+    """Set or clear department heads; the latest applying request per department wins.
+
+    The head may belong to another department.
+    """
+    reqs = exists_in(head_requests(request_log), "dept_id", F.col("dept_id"), department, "_dept_ok")
     reqs = exists_in(reqs, "hod_id", F.col("faculty_id"), faculty, "_hod_ok")
     decided = reqs.withColumn("outcome", outcome(
         (~F.col("body_is_object"), "invalid_value"), (~F.col("_dept_ok"), "no_op"),
         (~F.col("_clear") & ~F.col("_hod_ok"), "missing_parent")))
-    latest = (decided.where(F.col("outcome") == "ok")
-              .groupBy("dept_id").agg(F.max_by(F.struct("hod_id"), "seq").alias("_new")))
-    updated = (department.join(latest, "dept_id", "left")
-               .select("dept_id", "dept_name",
-                       F.when(F.col("_new").isNotNull(), F.col("_new.hod_id"))
-                       .otherwise(F.col("hod_id")).alias("hod_id")))
     return WriteResult(decided.select("seq", "dept_id", "hod_id", "outcome"),
-                       {"department": updated})
+                       {"department": with_heads(department, decided.where(F.col("outcome") == "ok"))})
 
 
-def enroll_students(request_log: DataFrame, enrollments: DataFrame, students: DataFrame,
-                    courses: DataFrame) -> WriteResult:
-    """One enrollment per student and course whatever the term."""
+def enrollment_requests(request_log: DataFrame) -> DataFrame:
+    """New enrollments with parsed fields; ``_pre`` is what refuses one whatever is stored, or empty."""
     reqs = RQ.with_body(RQ.distinct_requests(request_log, RQ.ROUTE_ADD_ENROLLMENT))
     v = F.col("v")
     sid, cid, sem, year = (field(v, "student_Id"), field(v, "course_Id"), field(v, "semester"),
                            field(v, "year"))
-    reqs = reqs.select(
+    return reqs.select(
         "seq", sid.as_text.alias("_sid"), cid.as_text.alias("_cid"),
         sem.whole_number.alias("_sem"), year.whole_number.alias("_year"),
         outcome((~F.col("body_is_object"), "invalid_value"),
                 (sid.falsy | cid.falsy | sem.falsy | year.falsy, "missing_field"),
                 (~sem.is_whole_number | ~year.is_whole_number, "invalid_value"),
                 default="").alias("_pre"))
+
+
+def enroll_students(request_log: DataFrame, enrollments: DataFrame, students: DataFrame,
+                    courses: DataFrame) -> WriteResult:
+    """One enrollment per student and course whatever the term."""
+    reqs = enrollment_requests(request_log)
     reqs = exists_in(reqs, "_sid", F.col("student_id"), students, "_s_ok")
     reqs = exists_in(reqs, "_cid", F.col("course_id"), courses, "_c_ok")
     reqs = reqs.withColumn("_pre", F.when((F.col("_pre") == "") & ~(F.col("_s_ok") & F.col("_c_ok")),
@@ -161,14 +184,13 @@ def remove_enrollments(request_log: DataFrame, enrollments: DataFrame) -> WriteR
                        {"enrollments": enrollments.join(gone, "enroll_id", "left_anti")})
 
 
-def assign_teaching(request_log: DataFrame, teaches: DataFrame, faculty: DataFrame,
-                    courses: DataFrame) -> WriteResult:
-    """One assignment per staff member, course, semester and year, whatever the section."""
+def teaching_requests(request_log: DataFrame) -> DataFrame:
+    """New assignments with parsed fields; ``_pre`` is what refuses one whatever is stored, or empty."""
     reqs = RQ.with_body(RQ.distinct_requests(request_log, RQ.ROUTE_ADD_TEACHING))
     v = F.col("v")
     fid, cid, sec, sem, year = (field(v, "faculty_Id"), field(v, "course_Id"),
                                 field(v, "section"), field(v, "semester"), field(v, "year"))
-    reqs = reqs.select(
+    return reqs.select(
         "seq", fid.whole_number.alias("_fid"), cid.as_text.alias("_cid"),
         sec.as_text.alias("_sec"), sem.whole_number.alias("_sem"),
         year.whole_number.alias("_year"),
@@ -177,6 +199,12 @@ def assign_teaching(request_log: DataFrame, teaches: DataFrame, faculty: DataFra
                 (sec.text_length_over(1) | ~fid.is_whole_number | ~sem.is_whole_number
                  | ~year.is_whole_number, "invalid_value"),
                 default="").alias("_pre"))
+
+
+def assign_teaching(request_log: DataFrame, teaches: DataFrame, faculty: DataFrame,
+                    courses: DataFrame) -> WriteResult:
+    """One assignment per staff member, course, semester and year, whatever the section."""
+    reqs = teaching_requests(request_log)
     reqs = exists_in(reqs, "_fid", F.col("faculty_id"), faculty, "_f_ok")
     reqs = exists_in(reqs, "_cid", F.col("course_id"), courses, "_c_ok")
     reqs = reqs.withColumn("_pre", F.when((F.col("_pre") == "") & ~(F.col("_f_ok") & F.col("_c_ok")),
