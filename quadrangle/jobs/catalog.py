@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 
 from quadrangle.jobs import notifications, quality, reports, sources, writes
-from quadrangle.streaming import badges, drops, notices, rooms
+from quadrangle.streaming import badges, drops, feeds, notices, rooms
 
 _MODULES = (reports, notifications, quality, writes, sources)
 
@@ -13,7 +13,7 @@ _MODULES = (reports, notifications, quality, writes, sources)
 STREAMS = {stream.__name__: stream for stream in (
     rooms.room_subscriptions, notices.stream_store_notifications, notices.stream_leave_decisions,
     notices.stream_route_notifications, badges.stream_unread_badges,
-    drops.stream_attendance_drops)}
+    drops.stream_attendance_drops, feeds.stream_notification_feeds)}
 
 
 def _collect() -> dict:

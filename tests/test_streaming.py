@@ -226,6 +226,99 @@ def test_join_that_arrives_late_gets_its_notification_once(spark, tmp_out):
     assert delivered() == [("early", 1), ("late", 1)]
 
 
+def test_ids_never_clash_between_streams_and_batches(spark, tmp_out):
+    """Made-up sends: a stream, a batch that builds on it, and the stream again."""
+    from tests import fixtures as FX
+
+    def send(seq):
+        return FX.request(seq, "POST /notifications/send", {"title": f"t{seq}", "message": "m", "target": "all"})
+
+    base, sink, batch = f"{tmp_out}/src", f"{tmp_out}/sink", f"{tmp_out}/batch"
+    write(spark, golden(), base)
+    columns = Tables(spark, base).request_log.schema
+    known = Tables(spark, base).notifications.count()
+
+    def deliver(folder, *seqs):
+        spark.createDataFrame([send(seq) for seq in seqs], columns).coalesce(1).write.mode("append").parquet(
+            f"{folder}/request_log.parquet")
+
+    deliver(base, 1001, 1002)
+    first = notices.stream_store_notifications(spark, base, sink, f"{tmp_out}/ckpt").collect()
+    write(spark, golden(), f"{tmp_out}/other")
+    deliver(f"{tmp_out}/other", 1003)
+    t = Tables(spark, [base, sink])
+    result = writes.NT.send_notifications(Tables(spark, f"{tmp_out}/other").request_log, t.notifications)
+    writes.run_write(spark, result, batch)
+    deliver(base, 1001, 1004)
+    again = notices.stream_store_notifications(spark, [base, batch], sink, f"{tmp_out}/ckpt")
+    assert set(first) < set(again.collect())
+    ids = [row.id for row in Tables(spark, [base, sink, batch]).notifications.select("id").collect()]
+    assert len(set(ids)) == len(ids) >= known + 4
+
+
+def test_repeated_micro_batch_keeps_its_ids(spark, sf001, tmp_out):
+    sends = Tables(spark, sf001).request_log.where("route = 'POST /notifications/send'")
+    store = notices.store_batch_fn(spark, sf001, tmp_out)
+    ids = []
+    for batch_id in (0, 1, 1):
+        store(sends.where(f"seq % 2 = {batch_id}").distinct(), batch_id)
+        stored = spark.read.parquet(notices.added_path(tmp_out))
+        ids.append({(row.seq, row.id) for row in stored.collect()})
+    assert ids[0] < ids[1] == ids[2] and len({i for _, i in ids[1]}) == len(ids[1])
+
+
+def newest_by_hand(t, rows):
+    """Each viewer's list from all notifications (as ``replay_notifications`` leaves them)."""
+    expected = {}
+    depts = {}
+    for table in (t.students, t.faculty):
+        for row in table.where("user_id is not null").select("user_id", "dept_id").collect():
+            depts.setdefault(row.user_id, set()).add(row.dept_id)
+    for user in t.users.collect():
+        if not user.role:
+            continue
+        for dept in depts.get(user.user_id, {None}):
+            seen = [n for n in rows if n.target in (user.role, "all", f"user_{user.user_id}") and n.dept_id in (None, dept)]
+            seen.sort(key=lambda n: (n.created_at, n.seq is not None, n.seq or n.stored_id), reverse=True)
+            for rank, n in enumerate(seen[:20], 1):
+                expected[user.user_id, dept, rank] = (n.stored_id, n.seq, n.title, n.target, n.is_read, n.created_at)
+    return expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_feeds_stay_current_while_requests_come_in(spark, data_dir, folder, tmp_out):
+    from quadrangle.operators import notice_replay
+    from quadrangle.streaming import feeds
+    from quadrangle.streaming.io import start
+
+    t = Tables(spark, f"{data_dir}/{folder}")
+    base, sink = f"{tmp_out}/src", f"{tmp_out}/sink"
+    for name in ("users", "students", "faculty", "faculty_leave", "notifications"):
+        t[name].write.parquet(f"{base}/{name}.parquet")
+    expected = newest_by_hand(t, notice_replay.replay(t.request_log, t.notifications, t.faculty_leave, t.faculty).collect())
+
+    def shown():
+        rows = feeds.current_feeds(spark, base, sink).collect()
+        return {tuple(row[:3]): tuple(row[3:]) for row in rows}
+
+    # The later half of the requests arrives first; some come twice.
+    half = t.request_log.agg(F.expr("percentile_approx(seq, 0.5)")).first()[0]
+    t.request_log.where(F.col("seq") >= half).write.parquet(f"{base}/request_log.parquet")
+    query = start(feeds.notification_intake(spark, base, sink, f"{tmp_out}/ckpt"), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert shown() != expected
+        t.request_log.where(F.col("seq") <= half + 20).write.mode("append").parquet(f"{base}/request_log.parquet")
+        query.processAllAvailable()
+        assert shown() == expected
+    finally:
+        query.stop()
+    stored = spark.read.parquet(notices.added_path(sink)).count()
+    again = feeds.stream_notification_feeds(spark, base, sink, f"{tmp_out}/ckpt")
+    assert {tuple(row[:3]): tuple(row[3:]) for row in again.collect()} == expected
+    assert spark.read.parquet(notices.added_path(sink)).count() == stored
+
+
 def test_copy_in_later_micro_batch_is_stored_once(spark, sf001, tmp_out):
     log = Tables(spark, sf001).request_log.where("route = 'POST /notifications/send'").toPandas()
     log = log.sort_values("seq")
