@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.operators import accounts as AC
+from quadrangle.operators import attendance as AT
 from quadrangle.operators import leave as LV
-from quadrangle.operators import log_replay, notice_replay, repair
+from quadrangle.operators import log_replay, notice_replay, repair, summary_refresh
 from quadrangle.operators import notices as NT
 from quadrangle.operators import notifications as N
 from quadrangle.operators import registry as RG
 from quadrangle.operators import sheets as SH
 from quadrangle.operators import validation as VA
 from quadrangle.operators.claims import WriteResult
-from quadrangle.sources.tables import ADDED, Tables, commit_tables
+from quadrangle.session import scratch_path
+from quadrangle.sources.tables import (ADDED, COMMIT_MARKER, Tables, commit_tables, is_folder, table_path,
+                                       write_table)
 
 
 def register_users_result(spark, base_dir) -> WriteResult:
@@ -202,6 +205,32 @@ def mark_read(spark: SparkSession, base_dir: str) -> DataFrame:
     return NT.mark_read(t.request_log, t.notifications)
 
 
+def refresh_attendance_summary(spark: SparkSession, base_dir: str, as_of: str = AT.DEFAULT_AS_OF,
+                               before: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """The attendance summary after the log's sheets, made from the counts that an earlier refresh left.
+
+    ``before`` is the ``out_dir`` of that refresh; without one, the stored
+    attendance is counted.  New counts and the summary are written to
+    ``out_dir`` with a commit marker; a rerun writes the same again.
+    """
+    t = Tables(spark, base_dir)
+    out_dir = out_dir or scratch_path(spark, "attendance_summary")
+    if before is None:
+        counted = summary_refresh.count_stored(t.attendance)
+    elif is_folder(spark, f"{before}/{COMMIT_MARKER}"):
+        counted = summary_refresh.MarkCounts(*(spark.read.parquet(table_path(before, name))
+                                               for name in ("mark_counts", "class_days")))
+    else:
+        raise ValueError(f"{before} holds no finished refresh")
+    after = summary_refresh.add_sheets(counted, t.request_log, t.courses, t.students)
+    commit_tables(spark, {"mark_counts": after.counts, "class_days": after.days}, out_dir)
+    counts = spark.read.parquet(table_path(out_dir, "mark_counts"))
+    summary = AT.summarise(t.students, t.enrollments, t.courses, t.teaches, t.faculty,
+                           summary_refresh.in_all_and_in_month(counts, as_of))
+    write_table(summary, table_path(out_dir, "attendance_summary"))
+    return spark.read.parquet(table_path(out_dir, "attendance_summary"))
+
+
 def repair_attendance_result(spark: SparkSession, base_dir: str) -> WriteResult:
     t = Tables(spark, base_dir)
     return repair.repair_attendance(t.attendance, t.students, t.courses)

@@ -107,16 +107,22 @@ def attendance_monthly(attendance: DataFrame, as_of: str = DEFAULT_AS_OF) -> Dat
 def attendance_summary(students: DataFrame, enrollments: DataFrame, courses: DataFrame,
                        teaches: DataFrame, faculty: DataFrame, attendance: DataFrame,
                        as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The student attendance page for every student at once.
+    """The student attendance page for every student at once."""
+    return summarise(students, enrollments, courses, teaches, faculty, mark_counts(attendance, as_of))
+
+
+def summarise(students: DataFrame, enrollments: DataFrame, courses: DataFrame, teaches: DataFrame,
+              faculty: DataFrame, counts: DataFrame) -> DataFrame:
+    """The attendance summary from marks counted per student and course.
 
     Overall counts follow the page's joins (see module doc); the monthly
-    counts are the student's marks for the course in the month of ``as_of``,
+    counts are the student's marks for the course in the month asked for,
     each counted once whatever the enrollment.  Percentages use the page's
     rounding; students without enrollments give no rows.
     """
     known = students.select("student_id", "user_id")
     enrolled = _enrolled(enrollments).join(known, "student_id")
-    out = _overall(enrolled, courses, teaches, faculty, mark_counts(attendance, as_of))
+    out = _overall(enrolled, courses, teaches, faculty, counts)
     return out.select(
         "user_id", "student_id", "course_id", "course_name", "faculty_name",
         "present_days", "total_days",
