@@ -8,7 +8,9 @@ task) joined back on the key.  With several keys (onboarding checks
 username, email and phone at once) a refused request claims nothing, so the
 winners are found in rounds: accept every request that is first on all of
 its keys, drop those that clash with an accepted one, repeat.  Each round
-is checkpointed to the shared checkpoint folder to bound the lineage.
+is checkpointed to the shared checkpoint folder to bound the lineage.  Two
+rounds leave little more than chains, in which each request waits for the one
+before; these few are gone through in order by one task.
 
 New keys are ``high_water + seq``: unique, above every stored key and rising
 with arrival, with no sort and nothing collected to the driver.
@@ -16,8 +18,11 @@ with arrival, with no sort and nothing collected to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,11 +82,34 @@ def appended(outcomes: DataFrame, **tables: tuple[DataFrame, DataFrame]) -> Writ
                        {name: new for name, (_, new) in tables.items()})
 
 
+#: Rounds over all undecided requests, whatever their number, before the rest may be settled in order.
+ROUNDS = 2
+
+#: Undecided requests that one task goes through in order; while there are more, rounds go on.
+SETTLED_IN_ORDER = 100_000
+
+
 @dataclass
 class GreedyResult:
     accepted: DataFrame
     rounds: int = 0
-    sizes: list[int] = field(default_factory=list)
+
+
+def settle_in_order(requests: DataFrame, keys: list[str]) -> DataFrame:
+    """The accepted ones among a few requests, taken one by one in order of ``seq``."""
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken: list[set] = [set() for _ in keys]
+        for batch in batches:
+            accepted = []
+            for seq, *values in zip(*(column.to_pylist() for column in batch.columns)):
+                if not any(value in claimed for value, claimed in zip(values, taken)):
+                    accepted.append(seq)
+                    for value, claimed in zip(values, taken):
+                        claimed.update(() if value is None else (value,))
+            yield pa.RecordBatch.from_arrays([pa.array(accepted, pa.int64())], ["seq"])
+
+    return (requests.select("seq", *keys).coalesce(1).sortWithinPartitions("seq")
+            .mapInArrow(settle, "seq bigint"))
 
 
 def greedy_accept(candidates: DataFrame, keys: list[str]) -> GreedyResult:
@@ -89,20 +117,14 @@ def greedy_accept(candidates: DataFrame, keys: list[str]) -> GreedyResult:
 
     ``candidates`` holds ``seq`` and the key columns (NULL never clashes) of
     requests that passed every other check.  Returns the accepted seqs.  The
-    result equals a one-at-a-time replay in seq order: the lowest undecided
-    seq is first on all its keys, so every round accepts at least one
-    request, and a request first on all its keys cannot lose later.
+    result equals a one-at-a-time replay in seq order: a request first on all
+    its keys cannot lose later, and those that a round leaves undecided clash
+    with no accepted one.
     """
-    undecided = candidates.select("seq", *keys)
-    accepted_parts: list[DataFrame] = []
-    sizes = []
+    undecided = candidates.select("seq", *keys).checkpoint(eager=True)
+    accepted: list[DataFrame] = []
     rounds = 0
-    while True:
-        undecided = undecided.checkpoint(eager=True)
-        n = undecided.count()
-        sizes.append(n)
-        if n == 0:
-            break
+    while (n := undecided.count()) and (rounds < ROUNDS or n > SETTLED_IN_ORDER):
         rounds += 1
         marked = undecided
         first = F.lit(True)
@@ -112,19 +134,14 @@ def greedy_accept(candidates: DataFrame, keys: list[str]) -> GreedyResult:
             marked = marked.join(mins, k, "left")
             first = first & (F.col(k).isNull() | (F.col("seq") == F.col(f"_min_{k}")))
         winners = marked.where(first).select("seq", *keys).checkpoint(eager=True)
-        accepted_parts.append(winners.select("seq"))
+        accepted.append(winners.select("seq"))
         remaining = undecided.join(winners.select("seq"), "seq", "left_anti")
         for k in keys:
             taken = winners.select(k).where(F.col(k).isNotNull()).distinct()
             remaining = remaining.join(taken, k, "left_anti")
-        undecided = remaining.select("seq", *keys)
-    if accepted_parts:
-        accepted = accepted_parts[0]
-        for part in accepted_parts[1:]:
-            accepted = accepted.unionByName(part)
-    else:
-        accepted = candidates.select("seq").where(F.lit(False))
-    return GreedyResult(accepted=accepted, rounds=rounds, sizes=sizes)
+        undecided = remaining.select("seq", *keys).checkpoint(eager=True)
+    rest = settle_in_order(undecided, keys) if n else undecided.select("seq")
+    return GreedyResult(reduce(DataFrame.unionByName, accepted, rest), rounds)
 
 
 def removal_outcomes(reqs: DataFrame, key: str, table: DataFrame, table_key: str,

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from quadrangle.jobs import writes
+from quadrangle.operators import claims
 from quadrangle.sources.tables import Tables
 
 
@@ -127,3 +128,17 @@ def test_onboarding_equals_replay(spark, data_dir, folder, student):
     got = {r.seq: r.outcome for r in job(spark, base).collect()}
     assert got == expected
     assert "ok" in got.values()
+
+
+@pytest.mark.parametrize("limit", [100_000, 3])
+def test_long_chains_of_clashes(spark, monkeypatch, limit):
+    """Made-up requests that each share the email of the one before or the phone of the one after."""
+    monkeypatch.setattr(claims, "SETTLED_IN_ORDER", limit)
+    rounds = []
+    for length in (7, 12 if limit == 3 else 200):
+        chain = [(seq, f"e{(seq + 1) // 2}", f"p{seq // 2}") for seq in range(length)]
+        found = claims.greedy_accept(spark.createDataFrame(chain + [(length, None, None)], "seq long, email string, phone string")
+                                     .repartition(3), ["email", "phone"])
+        assert sorted(row.seq for row in found.accepted.collect()) == [*range(0, length, 2), length]
+        rounds.append(found.rounds)
+    assert rounds[0] == rounds[1] == 2 or limit == 3
