@@ -226,6 +226,36 @@ def test_join_that_arrives_late_gets_its_notification_once(spark, tmp_out):
     assert delivered() == [("early", 1), ("late", 1)]
 
 
+def test_routing_goes_on_while_files_arrive(spark, sf001, tmp_out):
+    """Joins and notifications come in turn to streams that keep running; each pair is delivered once."""
+    from quadrangle.streaming.io import start
+
+    t = Tables(spark, sf001)
+    expected = sorted((r.connection_id, r.id) for r in notices.stream_route_notifications(spark, sf001).collect())
+    assert len(set(expected)) == len(expected) > 0
+    base, sink = f"{tmp_out}/src", f"{tmp_out}/sink"
+    # All disconnects come first: a notification that was delivered can't be taken back.
+    closes = F.col("kind") == "disconnect"
+    t.socket_events.where(closes).write.parquet(f"{base}/socket_events.parquet")
+    t.notifications.where("id % 3 = 0").write.parquet(f"{base}/notifications.parquet")
+    queries = [start(stream, every="1 second")
+               for stream in notices.notification_routing(spark, base, sink, f"{tmp_out}/ckpt")]
+    try:
+        for part in (1, 2, 0):
+            for query in queries:
+                query.processAllAvailable()
+            t.socket_events.where(~closes & (F.col("seq") % 3 == part)).write.mode("append").parquet(
+                f"{base}/socket_events.parquet")
+            if part:
+                t.notifications.where(F.col("id") % 3 == part).write.mode("append").parquet(f"{base}/notifications.parquet")
+        for query in queries:
+            query.processAllAvailable()
+        assert sorted((r.connection_id, r.id) for r in notices.delivered(spark, base, sink).collect()) == expected
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def test_ids_never_clash_between_streams_and_batches(spark, tmp_out):
     """Made-up sends: a stream, a batch that builds on it, and the stream again."""
     from tests import fixtures as FX
