@@ -256,7 +256,7 @@ def admin_replay_outcomes_result(spark: SparkSession, base_dir: str) -> WriteRes
 
 def admin_replay_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outcome of every request when the whole log is applied in order, across routes."""
-    return admin_replay_outcomes_result(spark, base_dir).outcomes
+    return log_replay.replay_outcomes(Tables(spark, base_dir))
 
 
 def normalize_viewers(spark: SparkSession, base_dir: str) -> DataFrame:
