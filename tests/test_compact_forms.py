@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quadrangle import schema
-from quadrangle.jobs import notifications, reports, writes
+from quadrangle.jobs import reports, writes
 from quadrangle.operators import notifications as N
 from quadrangle.sources import exports, text_files
 from quadrangle.sources.tables import Tables
