@@ -6,6 +6,10 @@ other class has are skipped; of the others only the rarest are merged, so many
 that two classes with enough collisions must meet under one of them.  Pairs of
 classes with enough colliding coordinates are confirmed on their full shingle
 sets.
+
+Pages of one template share many values without being copies.  They are told
+apart by sketches, one byte for each of many more coordinates, before any
+shingle set is fetched for them.
 """
 
 from __future__ import annotations
@@ -25,17 +29,24 @@ SHINGLE_WORDS = 5
 #: Two sets are linked if their intersection is at least this percentage of their union.
 LINK_PERCENT = 75
 
-#: Coordinates of a signature, and how many of them must collide.  Of 64 coordinates, 48 collide
+#: Coordinates that are posted, and how many of them must collide.  Of 64 coordinates, 48 collide
 #: on average at a similarity of 0.75, and fewer than 34 in one of over 10,000 such pairs.
 COORDINATES = 64
 MATCHES = 34
 
-#: Classes indexed together, about, when components are compared.
+#: Coordinates of a sketch, posted ones included, and how many of its bytes must collide: 144 do on
+#: average at a similarity of 0.75, and fewer than 121 in one of over 10,000 such pairs.  At a
+#: similarity of 0.5, fewer than one pair in 1,000 has as many.  At most 255, as counts are bytes.
+SKETCH_BYTES = 192
+SKETCH_MATCHES = 121
+
+#: Classes compared together, about: by their sketches, and by their shingle sets.
+SKETCH_BLOCK = 4000
 BLOCK_MEMBERS = 1000
 
 _draw = np.random.default_rng(20_240_601)
-FACTORS = _draw.integers(0, 2**31, COORDINATES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-MASKS = _draw.integers(0, 2**32, COORDINATES, dtype=np.uint32)
+FACTORS = _draw.integers(0, 2**31, SKETCH_BYTES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+MASKS = _draw.integers(0, 2**32, SKETCH_BYTES, dtype=np.uint32)
 PLACES = _draw.integers(0, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -56,7 +67,7 @@ def shingles(text: bytes | None) -> np.ndarray:
 
 def signature(hashes: np.ndarray) -> np.ndarray:
     """The least value of every coordinate's permutation of the shingles."""
-    short, least = hashes.astype(np.uint32), np.full(COORDINATES, 2**32 - 1, np.uint32)
+    short, least = hashes.astype(np.uint32), np.full(SKETCH_BYTES, 2**32 - 1, np.uint32)
     for at in range(0, len(short), 1024):
         values = np.bitwise_xor.outer(MASKS, short[at:at + 1024])
         values *= FACTORS[:, None]
@@ -64,18 +75,24 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return least
 
 
+def sketch(least: np.ndarray) -> bytes:
+    """One byte for each coordinate; equal values have equal bytes, others one time in 256."""
+    return (least * np.uint32(2654435769) >> np.uint32(24)).astype(np.uint8).tobytes()
+
+
 def profiles(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_hash`` (equal for equal sets) and ``signature``."""
+    """``doc_id``, ``n_shingles``, ``set_hash`` (equal for equal sets), ``signature`` and ``sketch``."""
     def profile(rows: Iterable[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
             found = shingles(text)
             mixed = (found ^ (found >> np.uint64(31))) * PLACES[1]
             sums = np.array([found.sum(), mixed.sum()], "<u8")
-            yield (doc_id, len(found), sums.tobytes(),
-                   signature(found).view(np.int32).tolist() if len(found) else None)
+            least = signature(found)
+            yield (doc_id, len(found), sums.tobytes(), *(
+                (least[:COORDINATES].view(np.int32).tolist(), sketch(least)) if len(found) else (None, None)))
 
     return map_rows(documents, ["doc_id", utf8()], profile,
-                    "doc_id long, n_shingles long, set_hash binary, signature array<int>")
+                    "doc_id long, n_shingles long, set_hash binary, signature array<int>, sketch binary")
 
 
 def shingle_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
@@ -137,6 +154,8 @@ def compare(rows: Iterable[tuple]) -> Iterator[tuple]:
             if not probing:
                 members.append((node, component, found))
                 continue
+            if not members:
+                break
             if index is None:
                 nodes, owners, sets = zip(*members)
                 sizes = np.array([len(x) for x in sets])
@@ -152,29 +171,69 @@ def compare(rows: Iterable[tuple]) -> Iterator[tuple]:
                 yield component, other
 
 
+def meet_by_sketch(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """Those members of families that another component's member may be linked with.
+
+    Rows come sorted by family, block and part.  A block's members (part 0) are
+    laid side by side, and each probe (part 1) is held against all of them.
+    """
+    for (family, _), block in itertools.groupby(rows, key=lambda row: row[:2]):
+        members: list[tuple] = []
+        table = None
+        for _, _, probing, node, component, bytes_ in block:
+            if not probing:
+                members.append((node, component, bytes_))
+                continue
+            if not members:
+                break
+            if table is None:
+                nodes, owners, sketches = zip(*members)
+                owners, met = np.array(owners, np.int64), np.zeros(len(nodes), bool)
+                table = np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, SKETCH_BYTES).T.copy()
+            same = table == np.frombuffer(bytes_, np.uint8)[:, None]
+            close = (same.view(np.uint8).sum(0, dtype=np.uint8) >= SKETCH_MATCHES) & (owners != component)
+            if close.any():
+                met |= close
+                yield family, node, component
+        if table is not None:
+            for at in np.flatnonzero(met).tolist():
+                yield family, nodes[at], int(owners[at])
+
+
+def dealt_in_blocks(rows: DataFrame, size: int, value: str) -> DataFrame:
+    """Family members (``probing`` 0) dealt to blocks, and those outside its largest component to every block."""
+    blocks = rows.groupBy("family").agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"))
+    rows = rows.join(blocks, "family")
+    columns = ["node", "component", value]
+    indexed = rows.select("family", F.pmod(F.hash("node"), "blocks").alias("block"),
+                          F.lit(0).alias("probing"), *columns)
+    probes = rows.where("component != family").select(
+        "family", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+        F.lit(1).alias("probing"), *columns)
+    return (indexed.union(probes).repartition("family", "block")
+            .sortWithinPartitions("family", "block", "probing"))
+
+
 def links_between(placed: DataFrame, sets: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between components that meet under a coordinate value.
 
     A family is the largest component under a value with everything that it
-    meets there.  Its members are indexed in blocks of bounded size, and those
-    outside the largest component are held against every block.
+    meets there.  Its members are compared in blocks of bounded size, and those
+    outside the largest component are held against every block: first all
+    sketches, then the shingle sets of members whose sketch comes close to one
+    of another component.
     """
     listed = placed.select("node", "component", F.explode("prefix").alias("key"))
     largest = (listed.groupBy("key", "component").agg(F.count("*").alias("n"))
                .groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts"))
                .where("parts > 1").select("key", F.col("top.component").alias("family")))
-    members = listed.join(largest, "key").select("family", "node", "component").distinct().checkpoint()
-    blocks = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"))
-    rows = members.join(blocks, "family").join(sets, "node")
-    columns = ["node", "component", "shingles"]
-    indexed = rows.select("family", F.pmod(F.hash("node"), "blocks").alias("block"),
-                          F.lit(0).alias("probing"), *columns)
-    probes = rows.where("component != family").select(
-        "family", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        F.lit(1).alias("probing"), *columns)
-    sorted_rows = (indexed.union(probes).repartition("family", "block")
-                   .sortWithinPartitions("family", "block", "probing"))
-    return map_rows(sorted_rows, ["family", "block", "probing", *columns], compare, "a long, b long")
+    members = listed.join(largest, "key").select("family", "node", "component").distinct()
+    sketches = members.join(placed.select("node", "sketch"), "node").checkpoint()
+    parts = ["family", "block", "probing", "node", "component"]
+    close = map_rows(dealt_in_blocks(sketches, SKETCH_BLOCK, "sketch"), [*parts, "sketch"], meet_by_sketch,
+                     "family long, node long, component long").distinct().checkpoint()
+    return map_rows(dealt_in_blocks(close.join(sets, "node"), BLOCK_MEMBERS, "shingles"), [*parts, "shingles"],
+                    compare, "a long, b long")
 
 
 def link_classes(documents: DataFrame, classes: DataFrame) -> DataFrame:
@@ -186,7 +245,7 @@ def link_classes(documents: DataFrame, classes: DataFrame) -> DataFrame:
     held against everything else there, so that no link between components is
     missed; links inside a component could not change the result.
     """
-    nodes = (posts(classes).join(classes.select(F.col("doc_id").alias("node"), "signature"), "node")
+    nodes = (posts(classes).join(classes.select(F.col("doc_id").alias("node"), "signature", "sketch"), "node")
              .checkpoint())
     sets = shingle_sets(documents, nodes.select("node")).checkpoint()
     listed = nodes.select("node", "common", F.explode("prefix").alias("key"))
@@ -200,7 +259,7 @@ def link_classes(documents: DataFrame, classes: DataFrame) -> DataFrame:
     first = components(confirmed(stars, sets))
 
     placed = (nodes.join(first, "node", "left")
-              .select("node", "prefix", F.coalesce("component", "node").alias("component")).checkpoint())
+              .select("node", "prefix", "sketch", F.coalesce("component", "node").alias("component")).checkpoint())
     second = components(links_between(placed, sets))
     owner = placed.select("node", "component")
     return (owner.join(second.toDF("component", "whole"), "component", "left")

@@ -77,6 +77,31 @@ def test_near_duplicates_match_all_pairs(documents, texts):
     assert found == {i: (len(sets[i]), owner[i], owner[i] == i) for i in sets}
 
 
+def test_pages_of_one_template_are_told_apart_by_sketches(spark, monkeypatch):
+    """Only two of 60 pages that share their frame are near copies; blocks are small, so that several are held."""
+    monkeypatch.setattr(near_dedup, "SKETCH_BLOCK", 7)
+    monkeypatch.setattr(near_dedup, "BLOCK_MEMBERS", 2)
+    frame = " ".join(f"frame{n}" for n in range(300))
+    own = [" ".join(f"page{i}word{n}" for n in range(200)) for i in range(60)]
+    own[41] = own[17].replace("word150", "word")
+    pages = spark.createDataFrame([(i, f"{frame} {text}") for i, text in enumerate(own)], "doc_id long, text string")
+    found = rows(near_dedup.near_duplicates(pages), "doc_id", "component_id")
+    assert found == {i: (17 if i == 41 else i,) for i in range(60)}
+
+
+@pytest.mark.parametrize("similarity, share", [(0.75, 0.0), (0.5, 0.999)])
+def test_sketches_tell_near_copies_from_half_equal_texts(similarity, share):
+    draw = np.random.default_rng(3)
+    missed = 0
+    for _ in range(300):
+        common, a, b = (draw.integers(0, 2**63, round(600 * part), np.uint64)
+                        for part in (similarity, (1 - similarity) / 2, (1 - similarity) / 2))
+        one, other = (np.frombuffer(near_dedup.sketch(near_dedup.signature(np.concatenate([common, own]))), np.uint8)
+                      for own in (a, b))
+        missed += int((one == other).sum() < near_dedup.SKETCH_MATCHES)
+    assert missed == 0 if share == 0 else missed >= share * 300 - 1
+
+
 def test_repeated_passages_match_window_by_window_search(documents, texts):
     seen, expected = {}, {}
     for i, text in sorted(texts.items()):
