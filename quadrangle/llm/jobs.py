@@ -50,8 +50,9 @@ def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def filter_urls(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Allow or block every page by its url."""
-    return url_filter.judge_urls(read(spark, base_dir, "pages"), URL_RULES).drop("url")
+    """Allow or block every page by its url; what pages hold labels the urls to learn from."""
+    pages = read(spark, base_dir, "pages")
+    return url_filter.judge_urls(pages, URL_RULES, url_filter.labelled_by_content(pages)).drop("url")
 
 
 def rate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

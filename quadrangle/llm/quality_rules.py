@@ -189,10 +189,12 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) ->
     """Learn a list from documents whose ``quality`` label is 0 (bad) or 1 (good).
 
     Labels that are null, or whose document is missing or null, are not used.
+    The sample holds ``rows`` pairs of numbers at most, so every task gets a
+    copy and texts stay where they are.
     """
     sample = (labels.where("quality IS NOT NULL AND doc_id IS NOT NULL")
               .select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "quality").limit(rows))
-    texts = documents.select("doc_id", "text").where("text IS NOT NULL").join(sample, "doc_id")
+    texts = documents.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(sample), "doc_id")
     table = (with_counts(texts, ["quality"])
              .select("quality", *(feature(name).alias(name) for name in FEATURES)).toPandas())
     return learn_rules({name: table[name].to_numpy(float) for name in FEATURES},

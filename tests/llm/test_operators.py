@@ -316,14 +316,60 @@ def test_url_rules_and_trees(spark):
     urls = ["http://A.com/x", "http://www.example.com/en/1", "http://b.example.com/en/1", "https://x.net/es/2?q=/",
             "http://x.com", "no scheme", "", None, "http://x.org/en/1#://y.com/"] * 2
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    found = rows(url_filter.judge_urls(pages, jobs.URL_RULES), "page_id", "host", "path", "rule", "verdict")
+    nothing_labelled = spark.createDataFrame([], "url string, label double")
+    found = rows(url_filter.judge_urls(pages, jobs.URL_RULES, nothing_labelled), "page_id", "host", "path", "rule", "verdict")
     assert [found[i][:3] for i in range(9)] == [
         ("a.com", "/x", "com/"), ("www.example.com", "/en/1", "www.example.com/en/"),
         ("b.example.com", "/en/1", "example.com/en/"), ("x.net", "/es/2", "net/es/"), ("x.com", "", None),
         ("", "", None), ("", "", None), ("", "", None), ("x.org", "/en/1", None)]
     assert [found[i][3] for i in range(4)] == ["allow", "allow", "block", "block"]
-    assert {x[3] for x in found.values()} <= {"allow", "block"}
-    assert url_filter.judge_urls(pages.limit(0), jobs.URL_RULES).count() == 0
+    assert {found[i][3] for i in range(4, 9)} == {"allow"}
+    assert url_filter.judge_urls(pages.limit(0), jobs.URL_RULES, nothing_labelled).count() == 0
+
+
+def test_url_rules_match_one_by_one_search(spark):
+    draw = random.Random(8)
+    urls = ["".join(draw.choice(part) for part in (
+        ["http://", "HTTPS://", "//", "a://b://"], ["", "www.", "WWW.", "x", "a.b."],
+        ["example.com", "Example.COM", "com", "net", "x.net", "org", ""], ["", "/", "/en", "/en/", "/es/a", "/fr/?/en/"],
+        ["", "?q=/en/", "#/es/", "\n"])) for _ in range(600)]
+    expected = {}
+    for i, url in enumerate(urls):
+        _, found, rest = url.partition("://")
+        host = re.match(r"[^/?#]*", rest).group() if found else ""
+        path = re.match(r"[^?#]*", rest[len(host):]).group() if found else ""
+        host = host.lower()
+        fits = [rule for rule in jobs.URL_RULES
+                if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        expected[i] = host, path, max((rule.text for rule in fits), key=len, default=None)
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_filter.judge_urls(pages, jobs.URL_RULES, spark.createDataFrame([], "url string, label double"))
+    assert rows(found, "page_id", "host", "path", "rule") == expected
+
+
+def test_url_trees_beat_the_commoner_label_or_are_not_used(spark):
+    """Made-up addresses: those to block have long numbers in them, or labels are drawn by lot."""
+    draw = random.Random(4)
+    urls = []
+    for i in range(900):
+        blocked = i % 3 == 0
+        tail = draw.randrange(10**12, 10**13) if blocked else "".join(draw.choices("abcdefgh", k=13))
+        urls.append((f"http://site{i % 50}.example/{tail}", float(blocked), float(draw.random() < 0.3)))
+    frame = spark.createDataFrame(urls, "url string, label double, lot double")
+    labelled = url_filter.with_parts(frame)
+    model = url_filter.train(labelled.limit(600).select("url", "host", "path", "label"))
+    later = model.with_score(labelled.subtract(labelled.limit(600)))
+    assert later.where((F.col("score") > 0.5) == (F.col("label") == 1)).count() > 0.95 * later.count()
+    assert url_filter.train(labelled.select("url", "host", "path", F.lit(0.0).alias("label"))) is None
+    assert url_filter.train(labelled.select("url", "host", "path", F.col("lot").alias("label"))) is None
+
+
+def test_pages_label_their_urls(spark):
+    plain, long = "<p>word</p> " * 60, "<script>" + "#" * 5000 + "</script>" + "<b>word</b> " * 60
+    pages = spark.createDataFrame([(1, "a", plain), (2, "a", "short"), (3, "b", "short"), (4, "c", long), (5, "d", None),
+                                   (6, None, plain), (7, "e", "## $$ word " * 60), (7, "e", "## $$ word " * 60)],
+                                  "page_id long, url string, html string")
+    assert rows(url_filter.labelled_by_content(pages), "url", "label") == {"a": (0,), "b": (1,), "c": (0,), "e": (1,)}
 
 
 def test_quality_rules_tell_held_out_rows(spark):
