@@ -8,14 +8,14 @@ the windows that end in this pair are compared word by word.
 
 from __future__ import annotations
 
-import hashlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.llm.text import map_rows, utf8
+from quadrangle.llm.text import map_rows, utf8, with_text, word_hashes
 
 WINDOW = 10
 
@@ -27,6 +27,9 @@ BYTES_PER_PASS = 16_000_000
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
              for c in range(256))
 
+#: Odd multiplier that spreads hashes over their upper bits.
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 FOUND = "n_words long, spans array<struct<first: long, last: long>>, items array<string>"
 
 
@@ -34,45 +37,86 @@ def folded_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(FOLD).split()
 
 
-class Patterns:
-    """Search tables for windows of one length."""
+def rolling_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """One hash for each run of ``length`` consecutive words, from the words' hashes."""
+    size = max(len(hashes) - length + 1, 0)
+    found = np.zeros(size, np.uint64)
+    for at in range(length):
+        found = (found ^ (found >> np.uint64(29))) * FACTOR + hashes[at:at + size]
+    return (found ^ (found >> np.uint64(32))) * FACTOR
 
-    def __init__(self, length: int):
-        self.length = length
-        self.block = min(2, length)
-        self.shifts: dict[tuple, int] = {}
-        self.buckets: dict[tuple, dict[tuple, set]] = defaultdict(dict)
 
-    def add(self, window: tuple, item: str) -> None:
-        for end in range(self.block, self.length + 1):
-            block, shift = window[end - self.block:end], self.length - end
-            self.shifts[block] = min(shift, self.shifts.get(block, shift))
-        self.buckets[window[-self.block:]].setdefault(window, set()).add(item)
+class Patterns:
+    """Search tables for windows of one length.
+
+    All texts lie end to end in one array of word numbers, and a window is its
+    start there, so the tables take a few dozen bytes a window.  Hashes only
+    choose the slot to look in; windows are compared word by word.
+    """
 
-    def search(self, words: list[bytes]) -> Iterator[tuple[int, set]]:
+    def __init__(self, length: int, texts: list[tuple[str, list[bytes]]]):
+        self.length, self.block = length, min(2, length)
+        self.items = [item for item, _ in texts]
+        sizes = np.array([len(words) for _, words in texts])
+        ends = np.cumsum(sizes)
+        numbers: dict[bytes, int] = {}
+        self.text = np.fromiter((numbers.setdefault(word, len(numbers)) for _, words in texts for word in words),
+                                np.int32, ends[-1])
+        self.vocabulary = list(numbers)
+        hashes = word_hashes(self.vocabulary)[self.text]
+        owners = np.repeat(np.arange(len(texts), dtype=np.int32), sizes - length + 1)
+        starts = np.arange(len(owners)) + (length - 1) * owners.astype(np.int64)
+        keys = rolling_hashes(hashes, length)[starts]
+
+        # A window that an item repeats is kept once.
+        order = np.lexsort((owners, keys))
+        starts, owners, keys = starts[order], owners[order], keys[order]
+        again = (owners[1:] == owners[:-1]) & (keys[1:] == keys[:-1])
+        for at in range(length):
+            again &= self.text[starts[1:] + at] == self.text[starts[:-1] + at]
+        new = np.concatenate(([True], ~again))
+        self.starts, self.owners, keys = starts[new].astype(np.int32), owners[new], keys[new]
+
+        self.drop = np.uint64(63 - len(keys).bit_length())
+        slots = 2 ** (1 + len(keys).bit_length())
+        self.slots = np.searchsorted(keys >> self.drop, np.arange(slots + 1, dtype=np.uint64)).astype(np.int32)
+        self.shifts = np.full(slots, length - self.block + 1, np.uint8)
+        blocks = rolling_hashes(hashes, self.block) >> self.drop
+        # Later ends have smaller shifts, which replace the larger ones.
+        for end in range(self.block, length + 1):
+            self.shifts[blocks[self.starts + (end - self.block)]] = length - end
+
+    def search(self, words: list[bytes], hashes: np.ndarray) -> Iterator[tuple[int, set]]:
         """Start and items of every occurrence, in the order of the text."""
-        length, block, far = self.length, self.block, self.length - self.block + 1
-        shifts, buckets, end = self.shifts, self.buckets, self.length
+        length, end = self.length, self.length
+        shifts = self.shifts[rolling_hashes(hashes, self.block) >> self.drop].tolist()
         while end <= len(words):
-            suffix = tuple(words[end - block:end])
-            shift = shifts.get(suffix, far)
+            shift = shifts[end - self.block]
             if not shift:
-                items = buckets[suffix].get(tuple(words[end - length:end]))
+                items = self.items_with(words[end - length:end], hashes[end - length:end])
                 if items:
                     yield end - length, items
                 shift = 1
             end += shift
 
+    def items_with(self, window: list[bytes], hashes: np.ndarray) -> set:
+        slot = int(rolling_hashes(hashes, self.length)[0] >> self.drop)
+        found = set()
+        for at in range(self.slots[slot], self.slots[slot + 1]):
+            start = self.starts[at]
+            if [self.vocabulary[word] for word in self.text[start:start + self.length].tolist()] == window:
+                found.add(self.items[self.owners[at]])
+        return found
+
 
 def build_patterns(items: Iterable[tuple], window: int = WINDOW) -> list[Patterns]:
     """Tables for the windows of (item, text) rows; a shorter item is one window of its own."""
-    tables: dict[int, Patterns] = {}
+    texts: dict[int, list[tuple]] = defaultdict(list)
     for item, text in items:
         words = folded_words(text)
-        length = min(window, len(words))
-        for at in range(len(words) - length + 1 if words else 0):
-            tables.setdefault(length, Patterns(length)).add(tuple(words[at:at + length]), str(item))
-    return list(tables.values())
+        if words:
+            texts[min(window, len(words))].append((str(item), words))
+    return [Patterns(length, found) for length, found in texts.items()]
 
 
 def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -108,28 +152,30 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, keep: list[str],
     and items without words are never found.  An empty benchmark gives no hits.
     """
     spark = documents.sparkSession
-    kept = "".join(f"`{field.name}` {field.dataType.simpleString()}, "
-                   for field in documents.select(*keep).schema)
+    columns = with_text(keep)
+    at_text = columns.index("text")
+    schema, carried = ("".join(f"`{field.name}` {field.dataType.simpleString()}, " for field in documents.select(*names).schema)
+                       for names in (keep, columns))
 
     def search(rows: DataFrame, part: list[tuple], last: bool) -> DataFrame:
         shared = spark.sparkContext.broadcast(build_patterns(part))
 
         def scan(stream: Iterable[tuple]) -> Iterator[tuple]:
-            for *values, text, spans, items in stream:
-                words = folded_words(text)
+            for *values, spans, items in stream:
+                words = folded_words(values[at_text] and values[at_text].encode())
                 hits = [(span["first"], span["last"]) for span in spans or ()]
                 names = set(items or ())
+                hashes = word_hashes(words)
                 for table in shared.value:
-                    for at, found in table.search(words):
+                    for at, found in table.search(words, hashes):
                         hits.append((at, at + table.length))
                         names |= found
-                yield (*values, *(() if last else (text,)), len(words),
+                yield (*values[:len(keep) if last else None], len(words),
                        [{"first": first, "last": end} for first, end in merged(hits)], sorted(names))
 
-        return map_rows(rows, [*keep, "text", "spans", "items"], scan,
-                        kept + "text binary, " * (not last) + FOUND)
+        return map_rows(rows, [*columns, "spans", "items"], scan, (schema if last else carried) + FOUND)
 
-    rows = documents.select(*keep, utf8(), F.lit(None).alias("spans"), F.lit(None).alias("items"))
+    rows = documents.select(*columns, F.lit(None).alias("spans"), F.lit(None).alias("items"))
     parts = benchmark_parts(benchmark, bytes_per_pass)
     part, after = next(parts, []), next(parts, None)
     while after is not None:
@@ -137,7 +183,3 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, keep: list[str],
         rows = search(rows, part, last=False).checkpoint()
         part, after = after, next(parts, None)
     return search(rows, part, last=True)
-
-
-def items_digest(items: list[str]) -> str:
-    return hashlib.sha256(",".join(items).encode()).hexdigest()

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.llm.text import map_rows
+from quadrangle.llm.text import map_rows, with_text
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\r\v\f"
@@ -70,13 +70,16 @@ def text_counts(text: str | None) -> tuple[int, ...]:
 
 def with_counts(documents: DataFrame, keep: list[str]) -> DataFrame:
     """The columns ``keep`` and the text's counts, one row per document."""
+    columns = with_text(keep)
+    at, kept = columns.index("text"), len(keep)
+
     def count(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for *kept, text in rows:
-            yield *kept, *text_counts(text)
+        for row in rows:
+            yield *row[:kept], *text_counts(row[at])
 
     types = documents.select(*keep).schema
     schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in types)
-    return map_rows(documents, [*keep, "text"], count, f"{schema}, {COUNTS}")
+    return map_rows(documents, columns, count, f"{schema}, {COUNTS}")
 
 
 def feature(name: str) -> Column:

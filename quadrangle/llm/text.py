@@ -77,6 +77,11 @@ def map_rows(rows: DataFrame, columns: list, step: Callable[[Iterable[tuple]], I
     return rows.select(*columns).mapInArrow(run, schema)
 
 
+def with_text(keep: list[str]) -> list[str]:
+    """The columns to send to a step that reads ``text``: each text goes once, also if it is kept."""
+    return keep if "text" in keep else [*keep, "text"]
+
+
 def utf8(column: str = "text"):
     """The column's UTF-8 bytes; Python steps read them without decoding."""
     return F.col(column).cast("binary").alias(column)
