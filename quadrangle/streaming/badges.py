@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from quadrangle.functions import columns as C
 from quadrangle.operators import notices as NT
@@ -116,6 +117,31 @@ def page_badges(members: DataFrame, notes: DataFrame, reads: DataFrame, students
             .select("connection_id", "count", C.unread_badge("count").alias("badge")))
 
 
+def badge_streams(spark: SparkSession, base_dir: str | list[str], sink_dir: str, checkpoint_dir: str,
+                  max_files_per_trigger: int | None = None) -> list[DataStreamWriter]:
+    """The streams that take in joins, disconnects, read requests and notifications, to be started."""
+    def take_in_reads(batch: DataFrame, batch_id: int) -> None:
+        batch_writer(f"{sink_dir}/reads")(read_requests(batch), batch_id)
+
+    log = read_table_stream(spark, base_dir, "request_log", max_files_per_trigger)
+    notes = read_table_stream(spark, base_dir, "notifications", max_files_per_trigger)
+    return [*RM.membership_streams(spark, base_dir, f"{sink_dir}/members", f"{checkpoint_dir}/members",
+                                   max_files_per_trigger),
+            log.where(F.col("route") == RQ.ROUTE_MARK_READ).writeStream.foreachBatch(take_in_reads)
+            .option("checkpointLocation", f"{checkpoint_dir}/reads"),
+            notes.select("target", "dept_id", "is_read", "created_at").writeStream
+            .foreachBatch(batch_writer(f"{sink_dir}/notes")).option("checkpointLocation", f"{checkpoint_dir}/notes")]
+
+
+def current_badges(spark: SparkSession, base_dir: str | list[str], sink_dir: str) -> DataFrame:
+    """The badge of every open page as of the last micro-batches."""
+    tables = Tables(spark, base_dir)
+    return page_badges(RM.open_memberships(RM.read_intervals(spark, f"{sink_dir}/members")),
+                       read_sink(spark, f"{sink_dir}/notes", NOTE_SCHEMA),
+                       read_sink(spark, f"{sink_dir}/reads", READ_SCHEMA),
+                       tables.students, tables.faculty)
+
+
 def stream_unread_badges(spark: SparkSession, base_dir: str, sink_dir: str | None = None,
                          checkpoint_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
@@ -127,22 +153,6 @@ def stream_unread_badges(spark: SparkSession, base_dir: str, sink_dir: str | Non
     run = scratch_path(spark, "stream_unread_badges")
     sink_dir = sink_dir or f"{run}/sink"
     checkpoint_dir = checkpoint_dir or f"{run}/checkpoint"
-    RM.start_membership_streams(spark, base_dir, f"{sink_dir}/members", f"{checkpoint_dir}/members",
-                                max_files_per_trigger)
-
-    def take_in_reads(batch: DataFrame, batch_id: int) -> None:
-        batch_writer(f"{sink_dir}/reads")(read_requests(batch), batch_id)
-
-    log = read_table_stream(spark, base_dir, "request_log", max_files_per_trigger)
-    run_available(log.where(F.col("route") == RQ.ROUTE_MARK_READ).writeStream
-                  .foreachBatch(take_in_reads)
-                  .option("checkpointLocation", f"{checkpoint_dir}/reads"))
-    notes = read_table_stream(spark, base_dir, "notifications", max_files_per_trigger)
-    run_available(notes.select("target", "dept_id", "is_read", "created_at").writeStream
-                  .foreachBatch(batch_writer(f"{sink_dir}/notes"))
-                  .option("checkpointLocation", f"{checkpoint_dir}/notes"))
-    tables = Tables(spark, base_dir)
-    return page_badges(RM.open_memberships(RM.read_intervals(spark, f"{sink_dir}/members")),
-                       read_sink(spark, f"{sink_dir}/notes", NOTE_SCHEMA),
-                       read_sink(spark, f"{sink_dir}/reads", READ_SCHEMA),
-                       tables.students, tables.faculty)
+    for stream in badge_streams(spark, base_dir, sink_dir, checkpoint_dir, max_files_per_trigger):
+        run_available(stream)
+    return current_badges(spark, base_dir, sink_dir)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from quadrangle.functions import columns as C
 from quadrangle.operators.attendance import mark_counts
@@ -71,6 +72,24 @@ def drops_batch_fn(courses: DataFrame, students: DataFrame, sink_dir: str):
     return report
 
 
+def drop_alerts(spark: SparkSession, base_dir: str | list[str], sink_dir: str, checkpoint_dir: str,
+                max_files_per_trigger: int | None = None) -> DataStreamWriter:
+    """The stream that reports drops, to be started; a new one first reduces the stored marks."""
+    t = Tables(spark, base_dir)
+    if not is_folder(spark, f"{checkpoint_dir}/commits"):
+        write_table(mark_counts(t.attendance), f"{sink_dir}/start/counts")
+        write_table(t.attendance.select("course_id", "attd_date").distinct(), f"{sink_dir}/start/days")
+    log = read_table_stream(spark, base_dir, "request_log", max_files_per_trigger)
+    return (log.where(F.col("route") == RQ.ROUTE_ATTENDANCE).dropDuplicates(["seq"])
+            .writeStream.foreachBatch(drops_batch_fn(t.courses, t.students, sink_dir))
+            .option("checkpointLocation", checkpoint_dir))
+
+
+def reported_drops(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """All drops that have been reported so far."""
+    return read_sink(spark, f"{sink_dir}/drops", DROP_SCHEMA).drop("batch_id")
+
+
 def stream_attendance_drops(spark: SparkSession, base_dir: str, sink_dir: str | None = None,
                             checkpoint_dir: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
@@ -83,13 +102,6 @@ def stream_attendance_drops(spark: SparkSession, base_dir: str, sink_dir: str |
     """
     run = scratch_path(spark, "stream_attendance_drops")
     sink_dir = sink_dir or f"{run}/sink"
-    checkpoint_dir = checkpoint_dir or f"{run}/checkpoint"
-    t = Tables(spark, base_dir)
-    if not is_folder(spark, f"{checkpoint_dir}/commits"):
-        write_table(mark_counts(t.attendance), f"{sink_dir}/start/counts")
-        write_table(t.attendance.select("course_id", "attd_date").distinct(), f"{sink_dir}/start/days")
-    log = read_table_stream(spark, base_dir, "request_log", max_files_per_trigger)
-    sheets = log.where(F.col("route") == RQ.ROUTE_ATTENDANCE).dropDuplicates(["seq"])
-    run_available(sheets.writeStream.foreachBatch(drops_batch_fn(t.courses, t.students, sink_dir))
-                  .option("checkpointLocation", checkpoint_dir))
-    return read_sink(spark, f"{sink_dir}/drops", DROP_SCHEMA).drop("batch_id")
+    run_available(drop_alerts(spark, base_dir, sink_dir, checkpoint_dir or f"{run}/checkpoint",
+                              max_files_per_trigger))
+    return reported_drops(spark, sink_dir)

@@ -124,6 +124,31 @@ def test_attendance_drops_over_part_files_and_restart(spark, tmp_out):
     assert found == [[(2, "S002", "CS101", "green", "red", 66.67)]] * 2
 
 
+def test_attendance_drops_are_reported_while_sheets_arrive(spark, sf001, tmp_out):
+    """Each part of the log reaches a stream that keeps running; drops equal those of parts read one by one."""
+    from quadrangle.streaming import drops
+    from quadrangle.streaming.io import start
+
+    log = Tables(spark, sf001).request_log.where("route = 'POST /faculty/attendance'")
+    found = []
+    for run in ("once", "running"):
+        base, sink, ckpt = (f"{tmp_out}/{run}/{name}" for name in ("src", "sink", "ckpt"))
+        for name in ("attendance", "courses", "students"):
+            getattr(Tables(spark, sf001), name).write.parquet(f"{base}/{name}.parquet")
+        query = None
+        for part in range(2):
+            log.where(F.col("seq") % 2 == part).coalesce(1).write.mode("append").parquet(f"{base}/request_log.parquet")
+            if run == "once":
+                drops.stream_attendance_drops(spark, base, sink, ckpt)
+            else:
+                query = query or start(drops.drop_alerts(spark, base, sink, ckpt), every="1 second")
+                query.processAllAvailable()
+        if query:
+            query.stop()
+        found.append(sorted(map(tuple, drops.reported_drops(spark, sink).collect())))
+    assert found[0] == found[1] != []
+
+
 def test_leave_decision_stream_matches_batch(spark, sf001, tmp_out):
     got = notices.stream_leave_decisions(spark, sf001, f"{tmp_out}/sink", f"{tmp_out}/ckpt")
     batch = (writes.decide_leave(spark, sf001).where("title is not null")
@@ -207,6 +232,30 @@ def test_badges_equal_replay(spark, data_dir, folder, tmp_out):
         assert {r.connection_id: (r["count"], r.badge) for r in out.collect()} == expected
 
 
+def test_badges_follow_files_that_arrive(spark, sf001, tmp_out):
+    """Streams that keep running take in each new part; the badges then equal a replay of everything."""
+    from quadrangle.streaming.io import start
+
+    t, base, sink = Tables(spark, sf001), f"{tmp_out}/src", f"{tmp_out}/sink"
+    for name in ("students", "faculty"):
+        getattr(t, name).write.parquet(f"{base}/{name}.parquet")
+    queries, seen = [], []
+    try:
+        for part in range(2):
+            for name, key in (("socket_events", "seq"), ("request_log", "seq"), ("notifications", "id")):
+                getattr(t, name).where(F.col(key) % 2 == part).write.mode("append").parquet(f"{base}/{name}.parquet")
+            queries = queries or [start(stream, every="1 second")
+                                  for stream in badges.badge_streams(spark, base, sink, f"{tmp_out}/ckpt")]
+            for query in queries:
+                query.processAllAvailable()
+            out = badges.current_badges(spark, base, sink).collect()
+            seen.append({r.connection_id: (r["count"], r.badge) for r in out})
+    finally:
+        for query in queries:
+            query.stop()
+    assert seen[0] != seen[1] == replay_badges(t)
+
+
 def test_join_that_arrives_late_gets_its_notification_once(spark, tmp_out):
     """Made-up page and notice: the join is dated before the notice but its file comes later."""
     at = dt.datetime(2025, 1, 6, 9, 0)
