@@ -90,17 +90,17 @@ class Patterns:
         """Start and items of every occurrence, in the order of the text."""
         length, end = self.length, self.length
         shifts = self.shifts[rolling_hashes(hashes, self.block) >> self.drop].tolist()
+        slots = (rolling_hashes(hashes, length) >> self.drop).tolist()
         while end <= len(words):
             shift = shifts[end - self.block]
             if not shift:
-                items = self.items_with(words[end - length:end], hashes[end - length:end])
+                items = self.items_with(words[end - length:end], slots[end - length])
                 if items:
                     yield end - length, items
                 shift = 1
             end += shift
 
-    def items_with(self, window: list[bytes], hashes: np.ndarray) -> set:
-        slot = int(rolling_hashes(hashes, self.length)[0] >> self.drop)
+    def items_with(self, window: list[bytes], slot: int) -> set:
         found = set()
         for at in range(self.slots[slot], self.slots[slot + 1]):
             start = self.starts[at]
