@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from quadrangle.operators import notifications as N
+from quadrangle.streaming import notices
 
 
 def shuffled_bytes(frame):
@@ -18,6 +19,9 @@ def shuffled_bytes(frame):
     return total(frame._jdf.queryExecution().executedPlan())
 
 
+def tasks_with_rows(frame):
+    return frame.select(F.spark_partition_id()).distinct().count()
+
 
 def viewers_and_notes(spark, viewers, notes, message="'text'"):
     users = spark.range(viewers).select(F.col("id").alias("user_id"), F.lit("student").alias("role"))
@@ -35,3 +39,17 @@ def test_bitmaps_are_not_shuffled_per_viewer(spark):
     assert len(rows) == 1000 * 9
     assert sum(row.visible for row in rows) == 1000 * 39 + 1
     assert shuffled_bytes(result) < sum(len(row.bits) for row in rows) / 4
+
+
+
+def test_deliveries_are_made_by_many_tasks(spark):
+    notes = viewers_and_notes(spark, 1, 200)[3]
+    stays = spark.range(100).selectExpr(
+        "CAST(id AS string) AS connection_id", "'all' AS room", "timestamp_seconds(id) AS joined_at",
+        "if(id % 2 = 0, NULL, timestamp_seconds(id + 10)) AS left_at")
+    found = notices.deliveries(notes, stays).select("id", F.explode("connections").alias("connection"))
+    assert tasks_with_rows(found) > 2
+    expected = {(at * 7000, str(joined)) for at in range(1, 200) for joined in range(100)
+                if joined <= at and (joined % 2 == 0 or at < joined + 10)}
+    rows = found.collect()
+    assert len(rows) == len(expected) and {(row.id, row.connection) for row in rows} == expected
