@@ -42,6 +42,12 @@ def test_bitmaps_are_not_shuffled_per_viewer(spark):
 
 
 
+def test_visible_pairs_are_made_by_many_tasks(spark):
+    pairs = N.visible_notifications(*viewers_and_notes(spark, 100, 200))
+    assert tasks_with_rows(pairs) > 2
+    assert pairs.count() == 100 * 199 + 1
+
+
 def test_deliveries_are_made_by_many_tasks(spark):
     notes = viewers_and_notes(spark, 1, 200)[3]
     stays = spark.range(100).selectExpr(
