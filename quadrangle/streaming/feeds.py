@@ -72,8 +72,8 @@ def current_notifications(spark: SparkSession, base_dir: str | list[str], sink_d
 def current_feeds(spark: SparkSession, base_dir: str | list[str], sink_dir: str) -> DataFrame:
     """The newest notifications of every viewer as of the last micro-batch."""
     t = Tables(spark, base_dir)
-    order = [F.col("created_at").desc(), F.col("seq").desc_nulls_last(), F.col("id").desc()]
-    ranked = N.rank_feeds(t.users, t.students, t.faculty, current_notifications(spark, base_dir, sink_dir), order)
+    ranked = N.rank_feeds(t.users, t.students, t.faculty, current_notifications(spark, base_dir, sink_dir),
+                          ["created_at", "seq", "id"])
     return ranked.select("user_id", "viewer_dept_id", "rank", F.when(F.col("seq").isNull(), F.col("id")).alias("stored_id"),
                          "seq", "title", "target", "is_read", "created_at")
 

@@ -41,6 +41,13 @@ def test_bitmaps_are_not_shuffled_per_viewer(spark):
     assert shuffled_bytes(result) < sum(len(row.bits) for row in rows) / 4
 
 
+def test_feed_texts_are_not_shuffled_per_viewer(spark):
+    result = N.notification_feeds(*viewers_and_notes(spark, 1000, 21, "repeat('text', 250)"))
+    rows = result.collect()
+    assert len(rows) == 1000 * 20
+    assert [row.id for row in sorted(rows) if row.user_id == 3] == [at * 7000 for at in range(20, 0, -1)]
+    assert shuffled_bytes(result) < sum(len(row.message) for row in rows) / 4
+
 
 def test_visible_pairs_are_made_by_many_tasks(spark):
     pairs = N.visible_notifications(*viewers_and_notes(spark, 100, 200))
