@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrangle.functions import columns as C
-from quadrangle.session import salt_buckets
+from quadrangle.session import expanding_join
 
 # Default month for the "current month" columns; callers pass their own date.
 DEFAULT_AS_OF = "2025-03-14"
@@ -151,38 +151,40 @@ def current_month_flags(attendance: DataFrame, as_of: str = DEFAULT_AS_OF) -> Da
                              C.in_month("attd_date", as_of).alias("in_month"))
 
 
-# Ways a course's roster is split when sheets are expanded over it.
-ROSTER_SALTS = 32
+# Students that one part of a course's roster has on average.
+ROSTER_PART = 256
 
 
 def build_attendance_sheets(sheets: DataFrame, absentees: DataFrame, enrollments: DataFrame,
-                            students: DataFrame, salts: int | None = None) -> DataFrame:
+                            students: DataFrame, part: int = ROSTER_PART) -> DataFrame:
     """Class sheets from the roster: everyone present except listed absentees.
 
     ``sheets`` holds one row per requested (course_id, attd_date) and
     ``absentees`` one row per (course_id, attd_date, student_id) listed as
-    absent, so no sheet is ever gathered into one array.  Each sheet expands
-    over every enrollments row of its course whose student exists (all
-    terms, repeats kept); absentees not on the roster are dropped.
-
-    A course most students take has both many sheets and a long roster, so
-    the roster is split into ``salts`` buckets by student and every sheet
-    (the small side) is repeated once per bucket: one course's sheets are
-    built by ``salts`` tasks.
+    absent.  Each sheet expands over every enrollments row of its course whose
+    student exists (all terms, repeats kept); absentees not on the roster are
+    dropped.
+
+    Rosters are split by student into parts of about ``part`` rows, and so are
+    the absentees of a sheet.  Each part of a sheet gets its short list of
+    absentees before it expands, so the marks, which are far more than all
+    rows read, are never shuffled, and a course that most students take is
+    built by many tasks.
     """
-    salts = salts or salt_buckets(enrollments, ROSTER_SALTS)
-    roster = (enrollments.select("course_id", "student_id")
-              .join(students.select("student_id"), "student_id", "left_semi")
-              .withColumn("salt", F.pmod(F.xxhash64("student_id"), F.lit(salts))))
-    absent = (absentees.select("course_id", "attd_date", "student_id")
-              .where(F.col("student_id").isNotNull()).distinct()
-              .withColumn("is_absent", F.lit(True)))
-    requested = (sheets.select("course_id", "attd_date").distinct()
-                 .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
-    return (requested.join(roster, ["course_id", "salt"])
-            .join(absent, ["course_id", "attd_date", "student_id"], "left")
+    enrolled = (enrollments.select("course_id", "student_id").where(F.col("course_id").isNotNull())
+                .join(students.select("student_id"), "student_id", "left_semi"))
+    parts = enrolled.groupBy("course_id").agg(F.ceil(F.count("*") / part).cast("int").alias("parts"))
+    number = F.pmod(F.xxhash64("student_id"), F.col("parts")).cast("int").alias("part")
+    roster = enrolled.join(parts, "course_id").select(F.struct("course_id", number).alias("of"), "student_id")
+    absent = (absentees.where(F.col("student_id").isNotNull()).join(parts, "course_id")
+              .groupBy("course_id", "attd_date", number).agg(F.collect_set("student_id").alias("absent")))
+    requested = (sheets.select("course_id", "attd_date").distinct().join(parts, "course_id")
+                 .select("course_id", "attd_date", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+                 .join(absent, ["course_id", "attd_date", "part"], "left"))
+    is_absent = F.array_contains("absent", F.col("student_id"))
+    return (expanding_join(requested, roster, F.struct("course_id", "part"), F.col("of"))
             .select("course_id", "attd_date", "student_id",
-                    F.when(F.col("is_absent"), F.lit("A")).otherwise(F.lit("P")).alias("status")))
+                    F.when(is_absent, F.lit("A")).otherwise(F.lit("P")).alias("status")))
 
 
 def absentees_from_nested(sheets: DataFrame) -> DataFrame:

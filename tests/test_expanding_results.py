@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from quadrangle.operators import attendance as A
 from quadrangle.operators import notifications as N
 from quadrangle.streaming import notices
 
@@ -66,3 +67,17 @@ def test_deliveries_are_made_by_many_tasks(spark):
                 if joined <= at and (joined % 2 == 0 or at < joined + 10)}
     rows = found.collect()
     assert len(rows) == len(expected) and {(row.id, row.connection) for row in rows} == expected
+
+
+def test_sheets_are_not_shuffled_mark_by_mark(spark):
+    enrollments = spark.range(2000).selectExpr("'C' AS course_id", "concat('student-', id % 1900) AS student_id")
+    students = enrollments.select("student_id").distinct()
+    sheets = spark.range(100).selectExpr("'C' AS course_id", "date_add(DATE'2024-01-01', CAST(id AS int)) AS attd_date")
+    absentees = sheets.withColumn("student_id", F.explode(F.array(F.lit("student-5"), F.lit("student-150"), F.lit("x"))))
+    result = A.build_attendance_sheets(sheets, absentees, enrollments, students)
+    rows = result.collect()
+    assert len(rows) == 100 * 2000
+    # Students 0 to 99 are enrolled twice.
+    assert sum(row.status == "A" for row in rows) == 100 * 3
+    assert {row.student_id for row in rows if row.status == "A"} == {"student-5", "student-150"}
+    assert shuffled_bytes(result) < len(rows) * 8
