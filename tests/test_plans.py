@@ -58,3 +58,13 @@ def test_enrollments_are_counted_on_their_own_exchange(spark, data_dir, name):
     final = [at for at, line in enumerate(lines) if "HashAggregate(keys=[student_id" in line
              and "course_id" in line and "functions=[count(1)]" in line]
     assert final and "hashpartitioning(student_id" in lines[final[0] + 1]
+
+
+def test_only_account_facts_are_joined_by_collation(spark):
+    from quadrangle.operators import log_replay
+    facts = spark.createDataFrame([("account\x1fÀx",), ("account\x1fax",), ("course\x1fC1",)], "fact string")
+    checks = spark.createDataFrame([("account\x1fAX",), ("course\x1fc1",)], "fact string")
+    found = log_replay.same_accounts(facts, checks)
+    assert sorted(row.fact for row in found.collect()) == ["account\x1fAX", "account\x1fAX", "course\x1fC1"]
+    joins = [line for line in plan_text(found).split("== Optimized Logical Plan ==")[1].splitlines() if "Join" in line]
+    assert joins and not any("StartsWith" in line for line in joins)
