@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quadrangle.functions import columns as C
 from quadrangle.operators.sheets import decide_sheets
+from quadrangle.session import cut_lineage
 
 COUNT_KEYS = ["student_id", "course_id", "month"]
 
@@ -41,7 +42,9 @@ def add_sheets(before: MarkCounts, request_log: DataFrame, courses: DataFrame, s
 
     A log that was added before changes nothing, as its class days are taken.
     """
-    accepted = decide_sheets(request_log, before.days, courses, students).where("outcome = 'ok'")
+    # Decided once, for the counts and for the class days.
+    accepted = cut_lineage(decide_sheets(request_log, before.days, courses, students).where("outcome = 'ok'")
+                           .select("course_id", "attd_date", "marks"))
     marks = (accepted.select("course_id", "attd_date", F.explode("marks").alias("mark"))
              .select(F.col("mark.studentId").alias("student_id"), "course_id", "attd_date",
                      F.col("mark.status").alias("status")))

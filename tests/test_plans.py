@@ -68,3 +68,20 @@ def test_only_account_facts_are_joined_by_collation(spark):
     assert sorted(row.fact for row in found.collect()) == ["account\x1fAX", "account\x1fAX", "course\x1fC1"]
     joins = [line for line in plan_text(found).split("== Optimized Logical Plan ==")[1].splitlines() if "Join" in line]
     assert joins and not any("StartsWith" in line for line in joins)
+
+
+@pytest.mark.parametrize("name", ["record_attendance", "refresh_attendance_summary"])
+def test_sheets_are_parsed_before_they_are_decided(spark, data_dir, name, monkeypatch):
+    from quadrangle.jobs import writes
+    from quadrangle.operators import sheets, summary_refresh
+    decided = []
+
+    def decide(*tables):
+        decided.append(original(*tables))
+        return decided[-1]
+
+    original = sheets.decide_sheets
+    monkeypatch.setattr(sheets, "decide_sheets", decide)
+    monkeypatch.setattr(summary_refresh, "decide_sheets", decide)
+    getattr(writes, name)(spark, f"{data_dir}/sf0.001")
+    assert len(decided) == 1 and "body" not in plan_text(decided[0])
