@@ -7,6 +7,7 @@ value that doesn't fit is reported as the file gives it and costs no other row.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,15 @@ class TextImport:
     bad_values: DataFrame
 
 
+def bad_values(rows: DataFrame, name: str) -> DataFrame:
+    """Each value of a table's text rows that can't be read as its column's type."""
+    found = [F.when(F.col(field.name).isNotNull() & typed(field).isNull(),
+                    F.struct(F.lit(field.name).alias("column_name"), F.col(field.name).alias("raw_text")))
+             for field in schema.TABLES[name]]
+    return rows.select(F.lit(name).alias("table_name"), F.col(rows.columns[0]).alias("row_key"),
+                       F.inline(F.filter(F.array(*found), lambda x: x.isNotNull())))
+
+
 def import_table(spark: SparkSession, path: str, name: str, kind: str = "csv") -> TextImport:
     """Read one table's text files under ``path``, ``kind`` being csv or json.
 
@@ -62,28 +72,27 @@ def import_table(spark: SparkSession, path: str, name: str, kind: str = "csv") -
     type: the row's first column, the column's name and the whole value as text.
     """
     fields = schema.TABLES[name]
-    raw = read_raw(spark, path, fields, kind)
-    bad = {field.name: F.col(field.name).isNotNull() & typed(field).isNull() for field in fields}
-    found = F.filter(F.array(*(F.when(is_bad, F.struct(F.lit(column).alias("column_name"), F.col(column).alias("raw_text")))
-                               for column, is_bad in bad.items())), lambda x: x.isNotNull())
-    checked = raw.withColumn("_bad", found)
-    fits = F.size("_bad") == 0
-    return TextImport(checked.where(fits).select(*(typed(field).alias(field.name) for field in fields)),
-                      checked.where(~fits).drop("_bad"),
-                      checked.where(~fits).select(F.lit(name).alias("table_name"), F.col(fields[0].name).alias("row_key"),
-                                                  F.inline("_bad")))
+    # Made by a one-row generator, so that each value is converted once and not in every condition again.
+    values = F.inline(F.array(F.struct(F.struct(*(typed(field).alias(field.name) for field in fields)).alias("_typed"))))
+    checked = read_raw(spark, path, fields, kind).select("*", values)
+    fits = reduce(Column.__and__, (F.col(field.name).isNull() | F.col(f"_typed.{field.name}").isNotNull()
+                                   for field in fields))
+    refused = checked.where(~fits).drop("_typed")
+    return TextImport(checked.where(fits).select("_typed.*"), refused, bad_values(refused, name))
 
 
 def import_text_files(spark: SparkSession, source_dir: str, kinds: dict[str, str], out_dir: str) -> DataFrame:
     """Load the tables in ``kinds`` from ``<source_dir>/<table>`` and return all bad values.
 
     Typed rows go to the table folder ``<out_dir>/tables``, refused ones as
-    text to ``<out_dir>/refused``.  A rerun replaces both.
+    text to ``<out_dir>/refused``, where the bad values are read from.  A
+    rerun replaces both.
     """
-    reports = None
+    reports = []
     for name, kind in kinds.items():
         found = import_table(spark, f"{source_dir}/{name}", name, kind)
+        refused = table_path(f"{out_dir}/refused", name)
         write_table(found.loaded, table_path(f"{out_dir}/tables", name))
-        write_table(found.refused, table_path(f"{out_dir}/refused", name))
-        reports = found.bad_values if reports is None else reports.unionByName(found.bad_values)
-    return reports
+        write_table(found.refused, refused)
+        reports.append(bad_values(spark.read.schema(as_text(schema.TABLES[name])).parquet(refused), name))
+    return reduce(DataFrame.unionByName, reports)

@@ -85,3 +85,13 @@ def test_sheets_are_parsed_before_they_are_decided(spark, data_dir, name, monkey
     monkeypatch.setattr(summary_refresh, "decide_sheets", decide)
     getattr(writes, name)(spark, f"{data_dir}/sf0.001")
     assert len(decided) == 1 and "body" not in plan_text(decided[0])
+
+
+def test_bad_values_are_read_from_the_refused_rows(spark, tmp_path):
+    """Made-up delivery with one value of the wrong type."""
+    from quadrangle.sources import text_files
+    (tmp_path / "in" / "courses").mkdir(parents=True)
+    (tmp_path / "in" / "courses" / "a.csv").write_text("course_id,course_name,credits,dept_id\nC1,n,3,1\nC2,n,x,1\n")
+    found = text_files.import_text_files(spark, f"{tmp_path}/in", {"courses": "csv"}, f"{tmp_path}/out")
+    assert [tuple(row) for row in found.collect()] == [("courses", "C2", "credits", "x")]
+    assert all("/out/refused/courses.parquet/" in file for file in found.inputFiles())
