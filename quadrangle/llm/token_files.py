@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+import os
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -28,6 +29,9 @@ SHARD_TOKENS = 1 << 20
 #: Words whose ids one Python worker remembers.
 REMEMBERED_WORDS = 1_200_000
 
+#: Marks that often follow a word directly.
+MARKS = b".,;:!?"
+
 SHARD_SCHEMA = ("part int, shard int, n_tokens long, doc_ids array<long>, ends array<long>, "
                 "planes array<binary>, ones array<binary>")
 
@@ -49,31 +53,43 @@ class WordEncoder:
             raise ValueError(f"{path} has no end-of-word suffix")
         self.ends_word = np.zeros(size, bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        marks = MARKS.decode()
+        #: Whether marks are tokens apart from the letters before them, as if there were a space.
+        self.parts_marks = all(np.array_equal(*self.ids([f"a{end}", f"a {end}"])) for end in (*marks, marks))
         self.known: dict[bytes, bytes] = {}
 
-    def ids(self, text: str) -> np.ndarray:
-        found = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(found, self.kind)
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, self.kind)
+                for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Ids of the new ones among ``words``."""
+        """Ids of the new ones among ``words``, and of their parts."""
         new = [word for word in words if word not in self.known]
+        marked = {word: (stem, word[len(stem):]) for word in new if self.parts_marks
+                  and len(stem := word.rstrip(MARKS)) < len(word) and stem.decode().isalpha()}
+        parts = set(itertools.chain.from_iterable(marked.values())).difference(self.known)
+        found = self.encode_words(list(parts.union(new).difference(marked)))
+        for word, both in marked.items():
+            found[word] = b"".join(found[part] if part in found else self.known[part] for part in both)
+        if len(self.known) < REMEMBERED_WORDS:
+            self.known.update(found)
+        return found
+
+    def encode_words(self, new: list[bytes]) -> dict[bytes, bytes]:
         texts = [word.decode() for word in new]
         # Runs of letters end with one end-of-word id each, so many are encoded in one call.
         plain = [at for at, text in enumerate(texts) if text.isalpha()]
         found: dict[bytes, bytes] = {}
         for some in itertools.batched(plain, 256):
-            ids = self.ids(" ".join(texts[at] for at in some))
+            ids, = self.ids([" ".join(texts[at] for at in some)])
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == len(some):
                 data, width = ids.tobytes(), self.kind.itemsize
                 for at, first, last in zip(some, [0, *ends.tolist()], ends.tolist()):
                     found[new[at]] = data[first * width:last * width]
-        for word, text in zip(new, texts):
-            if word not in found:
-                found[word] = self.ids(text).tobytes()
-        if len(self.known) < REMEMBERED_WORDS:
-            self.known.update(found)
+        rest = [at for at, word in enumerate(new) if word not in found]
+        for at, ids in zip(rest, self.ids([texts[at] for at in rest])):
+            found[new[at]] = ids.tobytes()
         return found
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
@@ -89,7 +105,8 @@ class WordEncoder:
 
 @functools.cache
 def load(path: str) -> WordEncoder:
-    """One encoder per Python worker."""
+    """One encoder per Python worker, without threads of its own, as Spark runs a task for each core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(path)
 
 

@@ -246,6 +246,14 @@ def test_token_files_hold_the_ids_of_whole_texts(spark, documents, texts, tmp_ou
     assert token_files.count_token(spark, f"{tmp_out}/ids", token).agg(F.sum("n_found")).first()[0] == everything[token]
 
 
+def test_marks_after_a_word_are_encoded_apart():
+    encoder = token_files.WordEncoder(jobs.tokenizer("word_bpe_49k.json"))
+    text = "Stop. stop, don't! \u00c9t\u00e9?! 3. ... x.y. <|endoftext|>. e\u0301."
+    whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(next(encoder.encode([text.encode()])), encoder.kind).tolist() == whole
+    assert {b"Stop", b"stop", b".", b","} <= encoder.known.keys()
+
+
 @pytest.mark.parametrize("size", [0, 1, 7, 2048, 5003])
 def test_wavelet_matrix_access_count_and_find(size):
     ids = np.random.default_rng(size).integers(0, 9, size).astype(np.uint16)
