@@ -11,10 +11,14 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+import re
+import string
 import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,8 +33,8 @@ SHARD_TOKENS = 1 << 20
 #: Words whose ids one Python worker remembers.
 REMEMBERED_WORDS = 1_200_000
 
-#: Marks that often follow a word directly.
-MARKS = b".,;:!?"
+#: Texts are encoded in groups of about this many bytes.
+GROUP_BYTES = 2 << 20
 
 SHARD_SCHEMA = ("part int, shard int, n_tokens long, doc_ids array<long>, ends array<long>, "
                 "planes array<binary>, ones array<binary>")
@@ -53,27 +57,29 @@ class WordEncoder:
             raise ValueError(f"{path} has no end-of-word suffix")
         self.ends_word = np.zeros(size, bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-        marks = MARKS.decode()
-        #: Whether marks are tokens apart from the letters before them, as if there were a space.
-        self.parts_marks = all(np.array_equal(*self.ids([f"a{end}", f"a {end}"])) for end in (*marks, marks))
+        self.marked = self.marks_after_words()
         self.known: dict[bytes, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(found.ids, self.kind)
                 for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Ids of the new ones among ``words``, and of their parts."""
-        new = [word for word in words if word not in self.known]
-        marked = {word: (stem, word[len(stem):]) for word in new if self.parts_marks
-                  and len(stem := word.rstrip(MARKS)) < len(word) and stem.decode().isalpha()}
-        parts = set(itertools.chain.from_iterable(marked.values())).difference(self.known)
-        found = self.encode_words(list(parts.union(new).difference(marked)))
-        for word, both in marked.items():
-            found[word] = b"".join(found[part] if part in found else self.known[part] for part in both)
+    def marks_after_words(self) -> str | None:
+        """Pattern of a word's last letter and the marks after it, if those are tokens apart, as if after a space."""
+        added = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        marks = "".join(mark for mark in string.punctuation if mark not in added)
+        if not marks or not all(np.array_equal(*self.ids([f"a{end}", f"a {end}"])) for end in (*marks, marks)):
+            return None
+        # Some other letters, such as \u0130, are normalized to a letter and an accent, which joins the marks.
+        return rf"([\p{{Ll}}A-Z])([{re.escape(marks)}]+)(\s|$)"
+
+    def learn(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each of the different ``words``; new ones are remembered."""
+        found = list(map(self.known.get, words))
+        new = self.encode_words([word for word, ids in zip(words, found) if ids is None])
         if len(self.known) < REMEMBERED_WORDS:
-            self.known.update(found)
-        return found
+            self.known.update(new)
+        return [new[word] if ids is None else ids for word, ids in zip(words, found)]
 
     def encode_words(self, new: list[bytes]) -> dict[bytes, bytes]:
         texts = [word.decode() for word in new]
@@ -94,13 +100,23 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each text, as bytes."""
-        split = [text.split() for text in texts]
-        new = self.learn(set().union(*split))
-        for words in split:
-            try:
-                yield b"".join(map(self.known.__getitem__, words))
-            except KeyError:  # more words than are remembered
-                yield b"".join(self.known.get(word) or new.get(word, b"") for word in words)
+        strings = pa.array(texts, pa.large_binary()).cast(pa.large_string())
+        if self.marked:
+            strings = pc.replace_substring_regex(strings, self.marked, r"\1 \2\3")
+        split = pc.ascii_split_whitespace(strings)
+        words = split.flatten().dictionary_encode()
+        found = self.learn(words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist())
+
+        # The ids of word after word, gathered from those of the different words.
+        ids, width = np.frombuffer(b"".join(found), self.kind), self.kind.itemsize
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // width
+        at = words.indices.to_numpy()
+        ends = np.cumsum(sizes[at])
+        data = ids[np.arange(ends[-1]) + np.repeat(np.cumsum(sizes)[at] - ends, sizes[at])].tobytes()
+        # Every text has a word, if only an empty one.
+        ends = (ends[split.offsets.to_numpy()[1:] - 1] * width).tolist()
+        for first, last in zip([0, *ends], ends):
+            yield data[first:last]
 
 
 @functools.cache
@@ -110,6 +126,20 @@ def load(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+def group_texts(rows: Iterable[tuple]) -> Iterator[tuple[list[int], list[bytes]]]:
+    """Ids and texts of documents in groups of about ``GROUP_BYTES``, counting 8 for each id."""
+    doc_ids, texts, size = [], [], 0
+    for doc_id, text in rows:
+        doc_ids.append(doc_id)
+        texts.append(text or b"")
+        size += len(texts[-1]) + 8
+        if size >= GROUP_BYTES:
+            yield doc_ids, texts
+            doc_ids, texts, size = [], [], 0
+    if texts:
+        yield doc_ids, texts
+
+
 def write_shards(documents: DataFrame, order: list[Column], tokenizer_path: str, end_id: int,
                  path: str, shard_tokens: int = SHARD_TOKENS) -> None:
     """Encode all texts in ``order``, append ``end_id`` to each, and write the shards to ``path``.
@@ -128,8 +158,8 @@ def write_shards(documents: DataFrame, order: list[Column], tokenizer_path: str,
             matrix = WaveletMatrix.build(np.frombuffer(b"".join(data), encoder.kind), encoder.bits)
             return part, shard, size, doc_ids, ends, matrix.planes, matrix.ones
 
-        for some in itertools.batched(rows, 128):
-            for (doc_id, _), ids in zip(some, encoder.encode([text or b"" for _, text in some])):
+        for some, texts in group_texts(rows):
+            for doc_id, ids in zip(some, encoder.encode(texts)):
                 data += ids, end
                 size += len(ids) // encoder.kind.itemsize + 1
                 doc_ids.append(doc_id)

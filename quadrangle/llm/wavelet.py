@@ -34,7 +34,7 @@ class WaveletMatrix:
             counts = np.add.reduceat(np.bitwise_count(packed), np.arange(0, len(packed), BLOCK),
                                      dtype=np.uint32) if len(packed) else np.zeros(0, np.uint32)
             ones.append(np.concatenate(([0], np.cumsum(counts))).astype("<u4").tobytes())
-            tokens = np.concatenate((tokens[~high], tokens[high]))
+            tokens = np.concatenate((tokens.compress(~high), tokens.compress(high)))
         return cls(len(tokens), planes, ones)
 
     @cached_property
@@ -111,6 +111,7 @@ class WaveletMatrix:
             high = np.unpackbits(packed, count=self.size, bitorder="little").view(bool)
             moved, zeros = values, self.size - np.count_nonzero(high)
             values = np.empty(self.size, kind)
-            values[~high] = moved[:zeros]
-            values[high] = moved[zeros:] | kind(1 << bit)
+            # Positions rather than masks: writing through a mask takes three times as long.
+            values[np.flatnonzero(~high)] = moved[:zeros]
+            values[np.flatnonzero(high)] = moved[zeros:] | kind(1 << bit)
         return values

@@ -254,6 +254,14 @@ def test_marks_after_a_word_are_encoded_apart():
     assert {b"Stop", b"stop", b".", b","} <= encoder.known.keys()
 
 
+def test_marks_stay_with_accents_that_come_from_letters():
+    encoder = token_files.WordEncoder(jobs.tokenizer("word_bpe_49k.json"))
+    texts = ["\u0130. A\u0130, \u0915\u0958.", "", " \v ", "(one) \"two\"; dogs' it's. three)\u00a0four<|endoftext|> a|>."]
+    found = [np.frombuffer(ids, encoder.kind).tolist() for ids in encoder.encode([text.encode() for text in texts])]
+    assert found == [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert {b"(one", b")", b'"two', b'";', b"dogs", b"'"} <= encoder.known.keys()
+
+
 @pytest.mark.parametrize("size", [0, 1, 7, 2048, 5003])
 def test_wavelet_matrix_access_count_and_find(size):
     ids = np.random.default_rng(size).integers(0, 9, size).astype(np.uint16)
